@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from murmur.operators.keywords import token_occurrences
 from murmur.operators.summary import SHARE_LABELS
+from murmur.session import ship_package
 
 
 def shares_sample_size(eps: float, delta: float, n_labels: int = 3) -> int:
@@ -68,6 +69,7 @@ def approx_top_keywords(comments: DataFrame, k: int = 100, eps: float = 0.001,
     so estimates undercount by at most ``eps * N`` in total; keeping each
     batch's top ``k`` guarantees ``min(k, distinct tokens)`` results.
     """
+    ship_package(comments.sparkSession)
     occ = token_occurrences(comments, text_col).select("token")
     partial = occ.mapInPandas(_prune_batches(eps, k), "token string, n long")
     est = partial.groupBy("token").agg(F.sum("n").cast("long").alias("n_est"))

@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.config import INFERENCE_BATCH, MAX_MODEL_TOKENS, NEUTRAL_THRESHOLD
-from murmur.functions.scores import neutralize
+from murmur.functions.scores import is_valid_label, neutralize
 from murmur.functions.text import normalize_text
+from murmur.session import ship_package
 
 Predictor = Callable[[list], tuple]
 
@@ -143,6 +144,7 @@ def score_sentiment(comments: DataFrame, loader: Callable[[], Predictor] | None
         label, prob = lexicon_columns(F.col(text_col))
         scored = cleaned.withColumn("_m", F.struct(label.alias("label"), prob.alias("score")))
     else:
+        ship_package(comments.sparkSession)
         udf = model_udf(loader or lexicon_loader, batch_size)
         scored = cleaned.withColumn("_m", udf(F.col(text_col)))
     return (scored
@@ -157,7 +159,6 @@ def threshold_violations(scored: DataFrame, threshold: float = NEUTRAL_THRESHOLD
     Each row gets its first problem: bad_label, no_score,
     should_be_neutral or unexpected_neutral; clean rows are dropped.
     """
-    from murmur.functions.scores import is_valid_label
     s = F.col("sentiment_score")
     lab = F.col("sentiment")
     problem = (F.when(~is_valid_label(lab), F.lit("bad_label"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from murmur.config import NEUTRAL_THRESHOLD, TOP_KEYWORDS
 from murmur.functions.scores import neutralize
-from murmur.functions.text import normalize_text
+from murmur.functions.text import DELIMITER_PATTERN, WHITESPACE, normalize_text
 from murmur.operators import approx as AP
 from murmur.operators import keywords as KW
 from murmur.operators import replies as RP
@@ -149,3 +149,101 @@ def repeated_comment_texts(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"))
     return agg.where(F.col("n_ids") >= 2).select(
         "content", F.col("n_ids").cast("long"), F.col("n_threads").cast("long"), F.col("n_rows").cast("long"))
+
+
+# DuckDB statements of the comment jobs over views named after the tables;
+# tests compare the jobs with them.
+_WS_SQL = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
+
+_TOKENS = f"""
+WITH toks AS (
+  SELECT thread_id, num, sentiment,
+         list_filter(regexp_split_to_array(coalesce(content, ''), '{DELIMITER_PATTERN}'),
+                     lambda x: length(x) >= 2) AS t
+  FROM scored_comments),
+occ AS (SELECT thread_id, num, sentiment, unnest(t) AS token, unnest(range(len(t))) AS pos FROM toks)
+"""
+
+TOKEN_COUNTS_SQL = _TOKENS + "SELECT token, CAST(count(*) AS BIGINT) AS n FROM occ GROUP BY token"
+
+COMMENT_TOKENS_SQL = _TOKENS + "SELECT thread_id, num, t AS tokens FROM toks"
+
+TOP_KEYWORDS_SQL = _TOKENS + """
+, stats AS (SELECT token, count(*) AS n, min((thread_id, num, pos)) AS first FROM occ GROUP BY token)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, first) AS INTEGER) AS rank, token, CAST(n AS BIGINT) AS n
+FROM stats ORDER BY n DESC, first LIMIT 12
+"""
+
+THREAD_TOP_KEYWORDS_SQL = _TOKENS + """
+, stats AS (SELECT thread_id, token, count(*) AS n, min((num, pos)) AS first FROM occ GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY thread_id ORDER BY n DESC, first) AS r FROM stats)
+SELECT thread_id, CAST(r AS INTEGER) AS rank, token, CAST(n AS BIGINT) AS n FROM ranked WHERE r <= 12
+"""
+
+LABEL_TOP_KEYWORDS_SQL = _TOKENS + """
+, stats AS (SELECT sentiment, token, count(*) AS n, min((thread_id, num, pos)) AS first FROM occ
+            WHERE sentiment IN ('Positive', 'Negative', 'Neutral') GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY sentiment ORDER BY n DESC, first) AS r FROM stats)
+SELECT sentiment, CAST(r AS INTEGER) AS rank, token, CAST(n AS BIGINT) AS n FROM ranked WHERE r <= 12
+"""
+
+COUNT_COMMENTS_SQL = """
+SELECT thread_id, CAST(count(*) AS BIGINT) AS n FROM raw_comments GROUP BY thread_id
+UNION ALL SELECT NULL, CAST(count(*) AS BIGINT) FROM raw_comments
+"""
+
+THREAD_OVERVIEW_SQL = """
+WITH r AS (SELECT thread_id, count(*) AS raw_rows FROM raw_comments GROUP BY ALL),
+s AS (SELECT thread_id, count(*) AS n, count_if(sentiment = 'Positive') AS p,
+             count_if(sentiment = 'Neutral') AS u, count_if(sentiment = 'Negative') AS g
+      FROM scored_comments GROUP BY ALL)
+SELECT t.thread_id, t.kind, t.title, t.published_at,
+       CAST(coalesce(r.raw_rows, 0) AS BIGINT) AS raw_rows, CAST(coalesce(s.n, 0) AS BIGINT) AS scored_rows,
+       coalesce(s.p / s.n, 0.0) AS pos, coalesce(s.u / s.n, 0.0) AS neu, coalesce(s.g / s.n, 0.0) AS neg
+FROM threads t LEFT JOIN r USING (thread_id) LEFT JOIN s USING (thread_id)
+"""
+
+CLEAN_COMMENT_TEXT_SQL = f"""
+SELECT thread_id, num, rpid, c AS content FROM (
+  SELECT thread_id, num, rpid, trim(coalesce(content, ''), {_WS_SQL}) AS c FROM raw_comments)
+WHERE length(c) > 0
+"""
+
+NEUTRALIZE_LABELS_SQL = """
+SELECT thread_id, num, content,
+       CASE WHEN sentiment_score < 0.94 THEN 'Neutral' ELSE sentiment END AS sentiment, sentiment_score
+FROM scored_comments
+"""
+
+LABEL_THRESHOLD_VIOLATIONS_SQL = """
+SELECT * FROM (
+  SELECT thread_id, num, sentiment, sentiment_score,
+         CASE WHEN sentiment IS NULL OR sentiment NOT IN ('Positive', 'Negative', 'Neutral') THEN 'bad_label'
+              WHEN sentiment_score IS NULL OR isnan(sentiment_score) THEN 'no_score'
+              WHEN sentiment_score < 0.94 AND sentiment <> 'Neutral' THEN 'should_be_neutral'
+              WHEN sentiment_score >= 0.94 AND sentiment = 'Neutral' THEN 'unexpected_neutral' END AS problem
+  FROM scored_comments) WHERE problem IS NOT NULL
+"""
+
+LABEL_COUNTS_SQL = """
+SELECT sentiment, CAST(count(*) AS BIGINT) AS n FROM scored_comments WHERE sentiment IS NOT NULL GROUP BY ALL
+"""
+
+REPEATED_COMMENT_TEXTS_SQL = f"""
+WITH t AS (SELECT thread_id, rpid, trim(coalesce(content, ''), {_WS_SQL}) AS content FROM raw_comments)
+SELECT content, CAST(count(DISTINCT rpid) AS BIGINT) AS n_ids, CAST(count(DISTINCT thread_id) AS BIGINT) AS n_threads,
+       CAST(count(*) AS BIGINT) AS n_rows
+FROM t WHERE length(content) > 0 GROUP BY content HAVING count(DISTINCT rpid) >= 2
+"""
+
+COMMENT_SUMMARY_SQL = _TOKENS + """
+, stats AS (SELECT token, count(*) AS n, min((thread_id, num, pos)) AS first FROM occ GROUP BY token),
+top AS (SELECT token, row_number() OVER (ORDER BY n DESC, first) AS r FROM stats ORDER BY n DESC, first LIMIT 12),
+tally AS (SELECT count(*) AS n, count_if(sentiment = 'Positive') AS p, count_if(sentiment = 'Neutral') AS u,
+                 count_if(sentiment = 'Negative') AS g FROM scored_comments)
+SELECT coalesce(p / nullif(n, 0), 0.0) AS pos, coalesce(u / nullif(n, 0), 0.0) AS neu,
+       coalesce(g / nullif(n, 0), 0.0) AS neg,
+       CAST(list_transform(range(least(6, n)), lambda x: greatest(1, n // 6)) AS BIGINT[]) AS timeline,
+       coalesce((SELECT list(token ORDER BY r) FROM top), CAST([] AS VARCHAR[])) AS keywords
+FROM tally
+"""

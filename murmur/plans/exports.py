@@ -22,3 +22,8 @@ def export_scored_comments_csv(spark: SparkSession, base: str) -> DataFrame:
     path = new_folder(spark, "scored_comments_csv")
     write_csv(read_table(spark, base, "scored_comments"), path)
     return read_csv(spark, path, SCORED_COMMENTS)
+
+
+# DuckDB statements of the rows each export must read back.
+RAW_COMMENTS_ROWS_SQL = "SELECT thread_id, num, rpid, content FROM raw_comments"
+SCORED_COMMENTS_ROWS_SQL = "SELECT thread_id, num, content, sentiment, sentiment_score FROM scored_comments"

@@ -2,8 +2,9 @@
 
 Writers keep text exactly: no trimming, null as an empty unquoted field and
 empty text as a quoted empty field, quotes doubled, newlines left inside
-quoted fields. Readers parse multi-line records whole and take a leading
-byte-order mark as part of the file, not of the first column name.
+quoted fields. Readers parse multi-line records whole, take a leading
+byte-order mark as part of the file, not of the first column name, and tell
+null (an empty unquoted field) from empty text (a quoted empty field).
 """
 
 from __future__ import annotations
@@ -21,7 +22,13 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+# Read-side stand-in for null. An empty unquoted field is handed over as this
+# text and then read as null, while a quoted empty field stays empty text; a
+# NUL character never occurs unquoted in the files these readers take.
+_NULL_MARK = "\u0000"
+
+
+def write_csv(df: DataFrame, path: str, line_sep: str = "\n") -> None:
     """Write ``df`` as headed UTF-8 CSV part files, replacing ``path``."""
     (df.write.mode("overwrite")
      .options(**_COMMON)
@@ -29,28 +36,33 @@ def write_csv(df: DataFrame, path: str) -> None:
      .option("ignoreTrailingWhiteSpace", "false")
      .option("nullValue", "")
      .option("emptyValue", '""')
-     .option("lineSep", "\n")
+     .option("lineSep", line_sep)
      .csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV with declared column types; multi-line records stay whole."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_sep: str = "\n") -> DataFrame:
+    """Read headed CSV with declared column types; multi-line records stay whole.
+
+    ``line_sep`` is the record end of the files. Stating it keeps line
+    breaks inside quoted fields exactly as written, CR included.
+    """
     return (spark.read.schema(schema)
             .options(**_COMMON)
             .option("multiLine", "true")
             .option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
-            .option("nullValue", "")
+            .option("nullValue", _NULL_MARK)
             .option("emptyValue", "")
+            .option("lineSep", line_sep)
             .csv(path))
 
 
-def read_archive_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_archive_csv(spark: SparkSession, path: str, line_sep: str = "\r\n") -> DataFrame:
     """Read a scored archive export with every column as a string.
 
-    A path that does not exist is an error. Each file is read as a whole
-    because quoted fields may span lines; a folder of files is read in
-    parallel, one task per file.
+    Archive exports end records with CRLF. A path that does not exist is an
+    error. Each file is read as a whole because quoted fields may span
+    lines; a folder of files is read in parallel, one task per file.
     """
-    return read_csv(spark, path, SCORED_ARCHIVE)
+    return read_csv(spark, path, SCORED_ARCHIVE, line_sep)

@@ -21,3 +21,19 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     if name in TABLES:
         reader = reader.schema(TABLES[name])
     return reader.parquet(table_path(base, name))
+
+
+def stream_table(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    """A Parquet table as a file stream with a declared schema.
+
+    A folder streams every Parquet file that lands in it. A table stored as
+    one file streams that file: its folder is watched for that name only.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", int(max_files))
+    if fs.isFile(jvm_path):
+        return reader.option("pathGlobFilter", jvm_path.getName()).parquet(jvm_path.getParent().toString())
+    return reader.parquet(path)
