@@ -52,24 +52,34 @@ def parse_json(text: Column) -> Column:
     return F.when(_closed(text), F.try_parse_json(text))
 
 
+def _bind(df, **cols: Column):
+    """Add columns through a one-row generator.
+
+    Later expressions and filters then read the stored values instead of
+    having the optimizer copy the defining expressions into each use, which
+    keeps each decoding step evaluated once per row and the generated code
+    small.
+    """
+    row = F.struct(*[c.alias(name) for name, c in cols.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def with_payload(df, body_col: str = "body"):
-    """Add ``payload`` (parsed VARIANT), ``payload_kind`` and ``status``.
+    """Add ``payload`` (parsed VARIANT), ``payload_kind``, ``status`` and ``code``.
 
     ``payload_kind`` is the first character of the parsed text: ``{`` for an
     object. ``status`` is one of no_body, not_json, not_object, bad_code, ok.
     """
     body = F.col(body_col)
     text = utf8_text(body) if dict(df.dtypes)[body_col] == "binary" else body
-    df = df.withColumn("_text1", strip_ws(text))
-    df = df.withColumn("_v1", parse_json(F.col("_text1")))
+    df = _bind(df, _text1=strip_ws(text))
     is_str = F.substring("_text1", 1, 1) == '"'
-    df = df.withColumn("_text2", F.when(is_str, strip_ws(F.try_variant_get("_v1", "$", "string"))))
-    df = df.withColumn(
-        "payload",
-        F.when(is_str, parse_json(F.col("_text2"))).otherwise(F.col("_v1")))
-    df = df.withColumn(
-        "payload_kind",
-        F.substring(F.when(is_str, F.col("_text2")).otherwise(F.col("_text1")), 1, 1))
+    df = _bind(df, _v1=parse_json(F.col("_text1")), _is_str=is_str)
+    df = _bind(df, _text2=F.when(F.col("_is_str"), strip_ws(F.try_variant_get("_v1", "$", "string"))))
+    df = _bind(
+        df,
+        payload=F.when(F.col("_is_str"), parse_json(F.col("_text2"))).otherwise(F.col("_v1")),
+        payload_kind=F.substring(F.when(F.col("_is_str"), F.col("_text2")).otherwise(F.col("_text1")), 1, 1))
     is_object = F.col("payload_kind") == "{"
     code_v = F.try_variant_get("payload", "$.code", "variant")
     code_numeric = F.coalesce(F.schema_of_variant(code_v) != "STRING", F.lit(False))
@@ -79,9 +89,9 @@ def with_payload(df, body_col: str = "body"):
               .when(~is_object, F.lit(STATUS_NOT_OBJECT))
               .when(~(code_numeric & code_zero), F.lit(STATUS_BAD_CODE))
               .otherwise(F.lit(STATUS_OK)))
-    df = df.withColumn("status", status).withColumn(
-        "code", F.when(is_object & code_numeric, F.try_variant_get("payload", "$.code", "bigint")))
-    return df.drop("_text1", "_v1", "_text2")
+    code = F.when(is_object & code_numeric, F.try_variant_get("payload", "$.code", "bigint"))
+    df = _bind(df, status=status, code=code)
+    return df.drop("_text1", "_v1", "_is_str", "_text2")
 
 
 def replies_of(payload: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from murmur.config import STALL_LIMIT
 from murmur.operators.payloads import PAGE_KEYS, valid_replies
-from murmur.operators.sequence import running_scan
+from murmur.operators.sequence import ordered_runs, running_scan
 
 REPLY_KEYS = ["thread_id", "rpid"]
 
@@ -67,38 +67,45 @@ def distinct_pages(captures: DataFrame) -> DataFrame:
     return captures.select(*PAGE_KEYS).distinct()
 
 
+def page_new_counts(captures: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+    """Every distinct page with ``new_count``: ids first seen on that page.
+
+    ``pages`` may carry extra page columns (one row per page); by default
+    the distinct page keys of ``captures``.
+    """
+    firsts = first_occurrences(valid_replies(captures).drop("content").withColumn("content", F.lit(None)))
+    per_page = firsts.groupBy(*PAGE_KEYS).agg(F.count(F.lit(1)).alias("new_count"))
+    pages = distinct_pages(captures) if pages is None else pages
+    return (pages.join(per_page, PAGE_KEYS, "left")
+            .withColumn("new_count", F.coalesce("new_count", F.lit(0)).cast("long")))
+
+
 def capture_yield(captures: DataFrame) -> DataFrame:
     """New comments per saved page and the running total per thread.
 
     Every distinct page is listed; failed pages and pages with only known
     ids have new_count 0.
     """
-    firsts = first_occurrences(valid_replies(captures))
-    per_page = firsts.groupBy(*PAGE_KEYS).agg(F.count(F.lit(1)).alias("new_count"))
-    pages = (distinct_pages(captures).join(per_page, PAGE_KEYS, "left")
-             .withColumn("new_count", F.coalesce("new_count", F.lit(0)).cast("long")))
-    return (running_scan(pages, ["thread_id"], "page_seq", "new_count", "running_total")
-            .withColumn("running_total", F.col("running_total").cast("long")))
+    runs = ordered_runs(page_new_counts(captures), ["thread_id"], "page_seq", "new_count",
+                        F.col("new_count") > 0)
+    return runs.drop("idx", "last_flagged")
 
 
 def capture_stall(yields: DataFrame, limit: int = STALL_LIMIT) -> DataFrame:
-    """Add ``streak`` and ``exhausted`` to per-page yields.
+    """Add ``streak`` and ``exhausted`` to per-page new counts.
 
     streak counts consecutive pages without a new reply, ending at this page
     (0 on a productive page). A thread is exhausted from the first page whose
-    streak reaches ``limit`` onward.
+    streak reaches ``limit`` onward. Running totals, positions and the last
+    productive page come from one ordered pass.
     """
-    one = yields.withColumn("_one", F.lit(1))
-    idx = running_scan(one, ["thread_id"], "page_seq", "_one", "_idx").drop("_one")
-    idx = idx.withColumn("_prod", F.when(F.col("new_count") > 0, F.col("_idx")))
-    last = running_scan(idx, ["thread_id"], "page_seq", "_prod", "_last", how="max")
-    streak = (last.withColumn("streak", (F.col("_idx") - F.coalesce("_last", F.lit(0))).cast("long"))
-              .drop("_idx", "_prod", "_last"))
-    stops = (streak.where(F.col("streak") >= limit)
-             .groupBy("thread_id").agg(F.min("page_seq").alias("stop_page")))
+    runs = ordered_runs(yields.drop("running_total"), ["thread_id"], "page_seq", "new_count",
+                        F.col("new_count") > 0)
+    streak = runs.withColumn("streak", (F.col("idx") - F.coalesce("last_flagged", F.lit(0))).cast("long"))
+    stops = stop_pages(streak, limit)
     return (streak.join(stops, "thread_id", "left")
             .withColumn("exhausted", F.coalesce(F.col("page_seq") >= F.col("stop_page"), F.lit(False)))
-            .drop("stop_page"))
+            .drop("stop_page", "idx", "last_flagged"))
 
 
 def stop_pages(stalls: DataFrame, limit: int = STALL_LIMIT) -> DataFrame:

@@ -60,3 +60,38 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
         df = df.withColumn("_r", F.row_number().over(w_part)).where(F.col("_r") <= k).drop("_r", "_salt")
     w = Window.partitionBy(*groups).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def ordered_runs(df: DataFrame, keys: Sequence[str], order: str, value: str, flag: Column,
+                 block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Running position, running sum and last flagged position in one pass.
+
+    Adds, per ``keys`` in ``order`` (unique within the keys, integer):
+    ``idx`` the 1-based position, ``running_total`` the sum of ``value`` up
+    to this row, and ``last_flagged`` the position of the latest row up to
+    this one where ``flag`` holds (null before the first). Rows are scanned
+    inside blocks of ``order`` in parallel; block totals are carried forward
+    over the small block table, so a large group never sits in one task.
+    """
+    keys = list(keys)
+    blk = "_blk"
+    df = df.withColumn(blk, F.expr(f"`{order}` div {int(block_size)}")).withColumn("_flag", flag)
+    w = Window.partitionBy(*keys, blk).orderBy(order)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    local = (df.withColumn("_li", F.row_number().over(w))
+             .withColumn("_ls", F.sum(value).over(upto))
+             .withColumn("_lf", F.max(F.when(F.col("_flag"), F.col("_li"))).over(upto)))
+    blocks = local.groupBy(*keys, blk).agg(
+        F.count(F.lit(1)).alias("_bn"), F.sum(value).alias("_bs"),
+        F.max(F.when(F.col("_flag"), F.col("_li"))).alias("_bf"))
+    before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (blocks.withColumn("_on", F.coalesce(F.sum("_bn").over(before), F.lit(0)))
+               .withColumn("_os", F.coalesce(F.sum("_bs").over(before), F.lit(0)))
+               .withColumn("_gf", F.when(F.col("_bf").isNotNull(), F.col("_on") + F.col("_bf"))))
+    offsets = offsets.withColumn("_of", F.max("_gf").over(before)).select(*keys, blk, "_on", "_os", "_of")
+    joined = local.join(offsets, keys + [blk], "inner")
+    return (joined
+            .withColumn("idx", (F.col("_on") + F.col("_li")).cast("long"))
+            .withColumn("running_total", (F.col("_os") + F.col("_ls")).cast("long"))
+            .withColumn("last_flagged", F.coalesce(F.col("_on") + F.col("_lf"), F.col("_of")).cast("long"))
+            .drop(blk, "_flag", "_li", "_ls", "_lf", "_on", "_os", "_of"))

@@ -51,25 +51,25 @@ def capture_yield(spark: SparkSession, base: str) -> DataFrame:
 
 def capture_stall(spark: SparkSession, base: str) -> DataFrame:
     """Unproductive-poll streaks and where a crawl would stop."""
-    stalls = RP.capture_stall(RP.capture_yield(_captures(spark, base)), STALL_LIMIT)
+    stalls = RP.capture_stall(RP.page_new_counts(_captures(spark, base)), STALL_LIMIT)
     return stalls.select("thread_id", "page_seq", "new_count", "streak", "exhausted")
 
 
 def crawl_progress(spark: SparkSession, base: str) -> DataFrame:
-    """Per-thread pages, accepted pages, unique comments, last save, stop page."""
+    """Per-thread pages, accepted pages, unique comments, last save, stop page.
+
+    Page status and new-reply counts meet in one page table; one ordered
+    pass gives the streaks and one aggregation per thread the rest.
+    """
     captures = _captures(spark, base)
-    status = PL.page_status(captures)
-    pages = status.groupBy("thread_id").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.count_if(F.col("status") == STATUS_OK).alias("ok_pages"),
-        F.max("captured_at").alias("last_captured_at"))
-    yields = RP.capture_yield(captures)
-    comments = yields.groupBy("thread_id").agg(F.sum("new_count").alias("comments"))
-    stops = RP.stop_pages(RP.capture_stall(yields, STALL_LIMIT), STALL_LIMIT)
-    return (pages.join(comments, "thread_id", "left").join(stops, "thread_id", "left")
-            .select("thread_id", F.col("pages").cast("long"), F.col("ok_pages").cast("long"),
-                    F.coalesce("comments", F.lit(0)).cast("long").alias("comments"),
-                    "last_captured_at", F.col("stop_page").cast("long")))
+    status = PL.page_status(captures).select("thread_id", "page_seq", "captured_at", "status")
+    stalls = RP.capture_stall(RP.page_new_counts(captures, status), STALL_LIMIT)
+    return stalls.groupBy("thread_id").agg(
+        F.count(F.lit(1)).cast("long").alias("pages"),
+        F.count_if(F.col("status") == STATUS_OK).cast("long").alias("ok_pages"),
+        F.sum("new_count").cast("long").alias("comments"),
+        F.max("captured_at").alias("last_captured_at"),
+        F.min(F.when(F.col("streak") >= STALL_LIMIT, F.col("page_seq"))).cast("long").alias("stop_page"))
 
 
 def capture_quality_report(spark: SparkSession, base: str) -> DataFrame:
