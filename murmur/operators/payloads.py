@@ -10,12 +10,24 @@ from murmur.functions import payload as P
 PAGE_KEYS = ["thread_id", "page_seq"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer splits than the cluster has
+    cores, so that CPU-heavy row work (JSON parsing, model scoring) runs on
+    all of them. Inputs with enough splits, and streams, pass unchanged."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def decode_pages(captures: DataFrame) -> DataFrame:
     """Add ``payload``, ``payload_kind``, ``status`` and ``code`` to captures.
 
-    Runs row by row without a shuffle; repeated identical rows stay.
+    Runs row by row; repeated identical rows stay.
     """
-    return P.with_payload(captures, "body")
+    return P.with_payload(spread(captures), "body")
 
 
 def page_status(captures: DataFrame) -> DataFrame:
@@ -34,7 +46,9 @@ def page_status(captures: DataFrame) -> DataFrame:
         F.when(F.col("status") == P.STATUS_OK, n_valid).otherwise(F.lit(0)).cast("int").alias("n_valid"),
     )
     # Copies of a page are identical, so any one of them stands for the page.
-    return small.dropDuplicates(PAGE_KEYS)
+    # Copies of a page are identical rows, so distinct keeps one per page
+    # with a plain hash aggregation and map-side partial dedup.
+    return small.distinct()
 
 
 def reply_elements(captures: DataFrame) -> DataFrame:
@@ -60,8 +74,8 @@ def reply_elements(captures: DataFrame) -> DataFrame:
 def reply_rows(captures: DataFrame) -> DataFrame:
     """Distinct reply elements of ok pages, one per (thread_id, page_seq, pos)."""
     return (reply_elements(captures)
-            .dropDuplicates(["thread_id", "page_seq", "pos"])
-            .select("thread_id", "page_seq", "pos", "rpid", "content", "valid"))
+            .select("thread_id", "page_seq", "pos", "rpid", "content", "valid")
+            .distinct())
 
 
 def valid_replies(captures: DataFrame) -> DataFrame:
@@ -73,7 +87,7 @@ def page_cursors(captures: DataFrame) -> DataFrame:
     """One row per distinct page with the cursor an ok page points to."""
     pages = decode_pages(captures)
     cursor = F.when(F.col("status") == P.STATUS_OK, P.next_cursor(F.col("payload")))
-    return pages.select(*PAGE_KEYS, cursor.alias("next_cursor")).dropDuplicates(PAGE_KEYS)
+    return pages.select(*PAGE_KEYS, cursor.alias("next_cursor")).distinct()
 
 
 def rejected_pages(captures: DataFrame) -> DataFrame:

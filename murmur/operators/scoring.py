@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from murmur.config import INFERENCE_BATCH, MAX_MODEL_TOKENS, NEUTRAL_THRESHOLD
 from murmur.functions.scores import is_valid_label, neutralize
 from murmur.functions.text import normalize_text
+from murmur.operators.payloads import spread
 from murmur.session import ship_package
 
 Predictor = Callable[[list], tuple]
@@ -146,7 +147,7 @@ def score_sentiment(comments: DataFrame, loader: Callable[[], Predictor] | None
     else:
         ship_package(comments.sparkSession)
         udf = model_udf(loader or lexicon_loader, batch_size)
-        scored = cleaned.withColumn("_m", udf(F.col(text_col)))
+        scored = spread(cleaned).withColumn("_m", udf(F.col(text_col)))
     return (scored
             .withColumn("sentiment_score", F.col("_m.score").cast("double"))
             .withColumn("sentiment", neutralize(F.col("_m.label"), F.col("sentiment_score"), threshold))

@@ -119,7 +119,7 @@ def start_capture_progress(captures: DataFrame, sink: str, checkpoint: str, limi
         from murmur.operators.replies import first_occurrences
         from murmur.operators.sequence import running_scan
 
-        pages = batch.select("thread_id", "page_seq", "captured_at").dropDuplicates(["thread_id", "page_seq"])
+        pages = batch.select("thread_id", "page_seq", "captured_at").distinct()
         prior = read_batches(spark, pages_path, PROGRESS_SCHEMA + ", batch_id long")
         if prior is not None:
             # A copy of a page that an earlier batch already counted is not a new poll.

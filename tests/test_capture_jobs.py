@@ -67,16 +67,17 @@ def test_ingest_matches_reference(built):
     rows, df = built
     got = rows_of(RP.ingest_comments(df))
     assert got == rows_of_list(ref.ingest_comments(rows))
-    texts = {r[2]: r[3] for r in got}
-    assert texts["11"] == "first" and texts["13"] == "third"
-    assert texts["18"] == "" and texts["17"] == " padded "
-    assert "0" not in texts and "" not in texts
+    texts = {(r[0], r[2]): r[3] for r in got}
+    assert texts[("t1", "11")] == "first" and texts[("t1", "13")] == "third"
+    assert texts[("t2", "11")] == "other thread"
+    assert texts[("t1", "18")] == "" and texts[("t1", "17")] == " padded "
+    assert not any(rpid in ("0", "") for _, rpid in texts)
 
 
 def test_invalid_bytes_are_dropped(built):
     _, df = built
-    got = {r.rpid: r.content for r in RP.ingest_comments(df).collect()}
-    assert got["20"] == "xy"
+    got = {(r.thread_id, r.rpid): r.content for r in RP.ingest_comments(df).collect()}
+    assert got[("t1", "20")] == "xy"
 
 
 def test_stall_matches_reference(built):
