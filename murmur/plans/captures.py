@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from murmur.config import STALL_LIMIT
 from murmur.functions.payload import STATUS_OK
+from murmur.functions.text import WHITESPACE
 from murmur.operators import payloads as PL
 from murmur.operators import replies as RP
 from murmur.plans.store import persist
@@ -134,3 +135,172 @@ def ingest_new_replies(spark: SparkSession, base: str) -> DataFrame:
     table = new_folder(spark, "collected_appends")
     return append_new_replies(spark, _captures(spark, base),
                               read_table(spark, base, "collected_replies"), table)
+
+
+# DuckDB statements of the capture jobs over views named after the tables;
+# tests compare the jobs with them. Bodies are repaired as UTF-8 by spelling
+# the bytes in hex, keeping each well-formed UTF-8 sequence and dropping
+# every other byte, then stripped and parsed as JSON (twice for a string).
+_WS_SQL = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
+_CONT = "[89AB][0-9A-F] "
+# Well-formed UTF-8 byte sequences, one hex pair plus a space per byte.
+_UTF8_SEQUENCE = ("[0-7][0-9A-F] "
+                  f"|C[2-9A-F] {_CONT}|D[0-9A-F] {_CONT}"
+                  f"|E0 [AB][0-9A-F] {_CONT}|E[1-9A-CEF] {_CONT}{_CONT}|ED [89][0-9A-F] {_CONT}"
+                  f"|F0 [9AB][0-9A-F] {_CONT}{_CONT}|F[1-3] {_CONT}{_CONT}{_CONT}|F4 8[0-9A-F] {_CONT}{_CONT}")
+_VALID_ID_SQL = "coalesce((x ->> '$.rpid') NOT IN ('', '0'), false)"
+
+_PAGES_SQL = f"""
+WITH page AS (SELECT DISTINCT thread_id, page_seq, captured_at, body FROM captures),
+text1 AS (
+  SELECT *, trim(decode(unhex(replace(
+              regexp_replace(regexp_replace(hex(body), '(..)', '\\1 ', 'g'),
+                             '((?:{_UTF8_SEQUENCE}))|(?:.. )', '\\1', 'g'), ' ', ''))), {_WS_SQL}) AS t1
+  FROM page),
+parse1 AS (SELECT *, CASE WHEN json_valid(t1) THEN t1::JSON END AS j1 FROM text1),
+parse2 AS (SELECT *, CASE WHEN json_type(j1) = 'VARCHAR' THEN trim(j1 ->> '$', {_WS_SQL}) END AS t2 FROM parse1),
+decoded AS (
+  SELECT thread_id, page_seq, captured_at, body,
+         CASE WHEN t2 IS NULL THEN j1 WHEN json_valid(t2) THEN t2::JSON END AS j
+  FROM parse2),
+status AS (
+  SELECT *, CASE WHEN body IS NULL THEN 'no_body'
+                 WHEN j IS NULL THEN 'not_json'
+                 WHEN json_type(j) <> 'OBJECT' THEN 'not_object'
+                 WHEN json_type(j, '$.code') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+                      AND TRY_CAST(j ->> '$.code' AS DOUBLE) = 0 THEN 'ok'
+                 ELSE 'bad_code' END AS status,
+            CASE WHEN json_type(j, '$.data.replies') = 'ARRAY'
+                 THEN CAST(j -> '$.data.replies' AS JSON[]) END AS arr
+  FROM decoded)
+"""
+
+_REPLIES_SQL = _PAGES_SQL + """
+, elems AS (
+  SELECT thread_id, page_seq, captured_at, pos, e ->> '$.rpid' AS rpid,
+         coalesce(e ->> '$.content.message', '') AS content
+  FROM (SELECT thread_id, page_seq, captured_at, unnest(arr) AS e, generate_subscripts(arr, 1) - 1 AS pos
+        FROM status WHERE status = 'ok')),
+valid AS (SELECT * FROM elems WHERE rpid IS NOT NULL AND rpid NOT IN ('', '0')),
+firsts AS (
+  SELECT thread_id, rpid, arg_min(page_seq, (page_seq, pos)) AS page_seq,
+         arg_min(pos, (page_seq, pos)) AS pos, arg_min(content, (page_seq, pos)) AS content
+  FROM valid GROUP BY thread_id, rpid),
+new_counts AS (
+  SELECT p.thread_id, p.page_seq, coalesce(f.n, 0) AS new_count
+  FROM (SELECT DISTINCT thread_id, page_seq FROM page) p
+  LEFT JOIN (SELECT thread_id, page_seq, count(*) AS n FROM firsts GROUP BY ALL) f USING (thread_id, page_seq)),
+streaks AS (
+  SELECT *, idx - coalesce(max(CASE WHEN new_count > 0 THEN idx END) OVER (
+              PARTITION BY thread_id ORDER BY page_seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS streak
+  FROM (SELECT *, row_number() OVER (PARTITION BY thread_id ORDER BY page_seq) AS idx,
+               sum(new_count) OVER (PARTITION BY thread_id ORDER BY page_seq) AS running_total
+        FROM new_counts)),
+stops AS (SELECT thread_id, min(page_seq) AS stop_page FROM streaks WHERE streak >= 15 GROUP BY thread_id)
+"""
+
+DECODE_PAYLOADS_SQL = _PAGES_SQL + f"""
+SELECT thread_id, page_seq, status,
+       CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.code') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+            THEN TRY_CAST(j ->> '$.code' AS BIGINT) END AS code,
+       CAST(CASE WHEN json_type(j) = 'OBJECT' THEN coalesce(len(arr), 0) ELSE 0 END AS INTEGER) AS n_replies,
+       CAST(CASE WHEN status = 'ok' THEN coalesce(len(list_filter(arr, lambda x: {_VALID_ID_SQL})), 0) ELSE 0 END
+            AS INTEGER) AS n_valid
+FROM status
+"""
+
+REJECTED_CAPTURES_SQL = _PAGES_SQL + f"""
+SELECT thread_id, page_seq, captured_at, reason FROM (
+  SELECT thread_id, page_seq, captured_at,
+         CASE WHEN status <> 'ok' THEN status
+              WHEN coalesce(len(arr), 0) = 0 THEN 'no_replies'
+              WHEN len(list_filter(arr, lambda x: {_VALID_ID_SQL})) = 0 THEN 'no_valid_id' END AS reason
+  FROM status)
+WHERE reason IS NOT NULL
+"""
+
+REPLY_ROWS_SQL = _REPLIES_SQL + """
+SELECT thread_id, page_seq, CAST(pos AS INTEGER) AS pos, rpid, content,
+       coalesce(rpid NOT IN ('', '0'), false) AS valid
+FROM elems
+"""
+
+DEDUP_REPLIES_SQL = _REPLIES_SQL + """
+SELECT f.thread_id, f.rpid, f.page_seq, CAST(f.pos AS INTEGER) AS pos, f.content, n.n_seen
+FROM firsts f JOIN (SELECT thread_id, rpid, count(*) AS n_seen FROM valid GROUP BY ALL) n USING (thread_id, rpid)
+"""
+
+NEXT_CURSOR_SQL = _PAGES_SQL + """
+SELECT thread_id, page_seq,
+       CASE WHEN status = 'ok' THEN
+         CASE WHEN (j ->> '$.data.cursor.pagination_reply.next_offset') NOT IN ('', '0')
+              THEN j ->> '$.data.cursor.pagination_reply.next_offset'
+              ELSE j ->> '$.data.cursor.next' END END AS next_cursor
+FROM status
+"""
+
+CAPTURE_YIELD_SQL = _REPLIES_SQL + """
+SELECT thread_id, page_seq, new_count, CAST(running_total AS BIGINT) AS running_total FROM streaks
+"""
+
+CAPTURE_STALL_SQL = _REPLIES_SQL + """
+SELECT s.thread_id, s.page_seq, s.new_count, CAST(s.streak AS BIGINT) AS streak,
+       coalesce(s.page_seq >= t.stop_page, false) AS exhausted
+FROM streaks s LEFT JOIN stops t USING (thread_id)
+"""
+
+CRAWL_PROGRESS_SQL = _REPLIES_SQL + """
+SELECT p.thread_id, p.pages, p.ok_pages, coalesce(c.comments, 0) AS comments, p.last_captured_at, t.stop_page
+FROM (SELECT thread_id, count(DISTINCT page_seq) AS pages,
+             count(DISTINCT page_seq) FILTER (WHERE status = 'ok') AS ok_pages,
+             max(captured_at) AS last_captured_at
+      FROM status GROUP BY thread_id) p
+LEFT JOIN (SELECT thread_id, count(DISTINCT rpid) AS comments FROM valid GROUP BY thread_id) c USING (thread_id)
+LEFT JOIN stops t USING (thread_id)
+"""
+
+CAPTURE_QUALITY_REPORT_SQL = _PAGES_SQL + """
+SELECT thread_id, status, count(*) AS pages FROM status GROUP BY GROUPING SETS ((thread_id, status), (status))
+"""
+
+EDITED_REPLIES_SQL = _REPLIES_SQL + """
+SELECT thread_id, rpid, arg_min(content, (page_seq, pos)) AS first_content,
+       arg_max(content, (page_seq, pos)) AS last_content, count(DISTINCT content) AS n_versions
+FROM valid GROUP BY thread_id, rpid HAVING count(DISTINCT content) >= 2
+"""
+
+INGEST_COMMENTS_SQL = _REPLIES_SQL + """
+SELECT thread_id, row_number() OVER (PARTITION BY thread_id ORDER BY page_seq, pos) AS num, rpid, content
+FROM firsts
+"""
+
+REPLACE_THREAD_COMMENTS_SQL = _REPLIES_SQL + """
+SELECT thread_id, num, rpid, content FROM raw_comments
+WHERE thread_id NOT IN (SELECT thread_id FROM captures)
+UNION ALL
+SELECT thread_id, row_number() OVER (PARTITION BY thread_id ORDER BY page_seq, pos) AS num, rpid, content
+FROM firsts
+"""
+
+UNSEEN_REPLIES_SQL = _REPLIES_SQL + """
+SELECT thread_id, rpid, page_seq, CAST(pos AS INTEGER) AS pos, content FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM collected_replies c WHERE c.thread_id = f.thread_id AND c.rpid = f.rpid)
+"""
+
+INGEST_NEW_REPLIES_SQL = _REPLIES_SQL + """
+SELECT f.thread_id,
+       coalesce(b.base, 0) + row_number() OVER (PARTITION BY f.thread_id ORDER BY f.page_seq, f.pos) AS num,
+       f.rpid, f.content, f.page_seq
+FROM firsts f
+LEFT JOIN (SELECT thread_id, max(num) AS base FROM collected_replies GROUP BY thread_id) b USING (thread_id)
+WHERE NOT EXISTS (SELECT 1 FROM collected_replies c WHERE c.thread_id = f.thread_id AND c.rpid = f.rpid)
+"""
+
+# The collected replies once every capture is read: each id once, with the
+# text of its first arrival (which arrival the stream keeps is free, so this
+# holds where an id's text never changes between pages).
+INGESTED_REPLIES_SQL = _REPLIES_SQL + "SELECT thread_id, rpid, content FROM firsts"
+
+THREAD_TOTALS_SQL = _REPLIES_SQL + """
+SELECT thread_id, count(DISTINCT rpid) AS total_comments FROM valid GROUP BY thread_id
+"""

@@ -247,3 +247,24 @@ SELECT coalesce(p / nullif(n, 0), 0.0) AS pos, coalesce(u / nullif(n, 0), 0.0) A
        coalesce((SELECT list(token ORDER BY r) FROM top), CAST([] AS VARCHAR[])) AS keywords
 FROM tally
 """
+
+THREAD_SUMMARY_SQL = _TOKENS + """
+, stats AS (SELECT thread_id, token, count(*) AS n, min((num, pos)) AS first FROM occ GROUP BY ALL),
+top AS (SELECT thread_id, list(token ORDER BY r) AS keywords FROM (
+          SELECT *, row_number() OVER (PARTITION BY thread_id ORDER BY n DESC, first) AS r FROM stats)
+        WHERE r <= 12 GROUP BY thread_id),
+tally AS (SELECT thread_id, count(*) AS n, count_if(sentiment = 'Positive') AS p,
+                 count_if(sentiment = 'Neutral') AS u, count_if(sentiment = 'Negative') AS g
+          FROM scored_comments GROUP BY thread_id)
+SELECT t.thread_id, p / n AS pos, u / n AS neu, g / n AS neg,
+       CAST(list_transform(range(least(6, n)), lambda x: greatest(1, n // 6)) AS BIGINT[]) AS timeline,
+       coalesce(k.keywords, CAST([] AS VARCHAR[])) AS keywords
+FROM tally t LEFT JOIN top k USING (thread_id)
+"""
+
+TOKEN_FIRSTS_SQL = _TOKENS + """
+, stats AS (SELECT token, count(*) AS n, min((thread_id, num, pos)) AS first FROM occ GROUP BY token)
+SELECT token, CAST(n AS BIGINT) AS n, first[1] AS first_thread_id, first[2] AS first_num,
+       CAST(first[3] AS INTEGER) AS first_pos
+FROM stats
+"""
