@@ -1,4 +1,11 @@
-"""Saved response pages: decode, classify and flatten into reply rows."""
+"""Saved response pages: decode, classify and flatten into reply rows.
+
+Parsing the JSON bodies is the costly step, so every job decodes each page
+once into a compact row (status, code, reply count, the replies' ids and
+texts, the cursor) and derives everything else from that row. Copies of a
+page are removed after decoding, which shuffles the compact row instead of
+the body; jobs that use the page table twice share that one shuffle.
+"""
 
 from __future__ import annotations
 
@@ -23,80 +30,83 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def decode_pages(captures: DataFrame) -> DataFrame:
-    """Add ``payload``, ``payload_kind``, ``status`` and ``code`` to captures.
+    """One compact row per captures row.
 
-    Runs row by row; repeated identical rows stay.
+    Columns: thread_id, page_seq, captured_at, status, code, n_replies
+    (elements of ``data.replies`` of any object), replies (ok pages only:
+    array of (rpid, content) with content the message or empty text) and
+    next_cursor (ok pages only). Runs row by row; copies of a page stay.
     """
-    return P.with_payload(spread(captures), "body")
+    pages = P.with_payload(spread(captures), "body")
+    ok = F.col("status") == P.STATUS_OK
+    replies = F.transform(P.replies_of(F.col("payload")), lambda r: F.struct(
+        r["rpid"].alias("rpid"), F.coalesce(r["content"]["message"], F.lit("")).alias("content")))
+    n_replies = F.when(F.col("payload_kind") == "{", P.reply_count(F.col("payload"))).otherwise(F.lit(0))
+    return pages.select(
+        *PAGE_KEYS, "captured_at", "status", "code",
+        n_replies.cast("int").alias("n_replies"),
+        F.when(ok, replies).alias("replies"),
+        F.when(ok, P.next_cursor(F.col("payload"))).alias("next_cursor"))
 
 
-def page_status(captures: DataFrame) -> DataFrame:
-    """One row per distinct page: status, code and reply counts.
+def distinct_pages(captures: DataFrame) -> DataFrame:
+    """``decode_pages`` with one row per (thread_id, page_seq).
 
-    ``n_replies`` counts ``data.replies`` elements of any object;
-    ``n_valid`` counts elements with a usable id on ok pages only.
+    Rows saved twice for one page are copies, so any one stands for the
+    page; the dedup shuffles the compact decoded row, not the body.
     """
-    pages = decode_pages(captures)
-    replies = P.replies_of(F.col("payload"))
-    n_valid = F.size(F.filter(F.coalesce(replies, F.array()), lambda r: P.valid_rpid(r["rpid"])))
-    small = pages.select(
-        *PAGE_KEYS, "captured_at", "status", "code",
-        F.when(F.col("payload_kind") == "{", P.reply_count(F.col("payload"))).otherwise(F.lit(0))
-        .cast("int").alias("n_replies"),
-        F.when(F.col("status") == P.STATUS_OK, n_valid).otherwise(F.lit(0)).cast("int").alias("n_valid"),
-    )
-    # Copies of a page are identical, so any one of them stands for the page.
-    # Copies of a page are identical rows, so distinct keeps one per page
-    # with a plain hash aggregation and map-side partial dedup.
-    return small.distinct()
+    return decode_pages(captures).dropDuplicates(PAGE_KEYS)
+
 
+def page_status(pages: DataFrame) -> DataFrame:
+    """Status, code and reply counts of decoded pages.
+
+    ``n_valid`` counts elements with a usable id on ok pages, else 0.
+    """
+    n_valid = F.size(F.filter(F.coalesce("replies", F.array()), lambda r: P.valid_rpid(r["rpid"])))
+    return pages.select(*PAGE_KEYS, "captured_at", "status", "code", "n_replies",
+                        n_valid.cast("int").alias("n_valid"))
 
-def reply_elements(captures: DataFrame) -> DataFrame:
-    """One row per ``data.replies`` element of ok pages, before id checks.
+
+def reply_elements(pages: DataFrame) -> DataFrame:
+    """One row per ``data.replies`` element of decoded ok pages, before id checks.
 
     Columns: thread_id, page_seq, captured_at, pos (0-based), rpid (decimal
-    text or null), content (message, empty when missing), valid. Copies of
-    a page give copies of its rows; callers that need distinct elements
-    deduplicate on (thread_id, page_seq, pos).
+    text or null), content (message, empty when missing), valid. Nested
+    replies are not visited.
     """
-    pages = decode_pages(captures).where(F.col("status") == P.STATUS_OK)
-    exploded = pages.select(
-        *PAGE_KEYS, "captured_at",
-        F.posexplode(P.replies_of(F.col("payload"))).alias("pos", "reply"))
+    exploded = pages.where(F.col("status") == P.STATUS_OK).select(
+        *PAGE_KEYS, "captured_at", F.posexplode("replies").alias("pos", "reply"))
     return exploded.select(
         *PAGE_KEYS, "captured_at",
         F.col("pos").cast("int").alias("pos"),
         F.col("reply.rpid").alias("rpid"),
-        F.coalesce(F.col("reply.content.message"), F.lit("")).alias("content"),
+        F.col("reply.content").alias("content"),
     ).withColumn("valid", P.valid_rpid(F.col("rpid")))
 
 
-def reply_rows(captures: DataFrame) -> DataFrame:
-    """Distinct reply elements of ok pages, one per (thread_id, page_seq, pos)."""
-    return (reply_elements(captures)
-            .select("thread_id", "page_seq", "pos", "rpid", "content", "valid")
-            .distinct())
+def reply_rows(pages: DataFrame) -> DataFrame:
+    """Reply elements of distinct decoded pages, one per (thread_id, page_seq, pos)."""
+    return reply_elements(pages).select("thread_id", "page_seq", "pos", "rpid", "content", "valid")
 
 
-def valid_replies(captures: DataFrame) -> DataFrame:
-    """Reply elements with a usable id; copies of pages are not removed."""
-    return reply_elements(captures).where(F.col("valid")).drop("valid")
+def valid_replies(pages: DataFrame) -> DataFrame:
+    """Reply elements with a usable id."""
+    return reply_elements(pages).where(F.col("valid")).drop("valid")
 
 
-def page_cursors(captures: DataFrame) -> DataFrame:
-    """One row per distinct page with the cursor an ok page points to."""
-    pages = decode_pages(captures)
-    cursor = F.when(F.col("status") == P.STATUS_OK, P.next_cursor(F.col("payload")))
-    return pages.select(*PAGE_KEYS, cursor.alias("next_cursor")).distinct()
+def page_cursors(pages: DataFrame) -> DataFrame:
+    """The cursor each decoded ok page points to; null for other pages."""
+    return pages.select(*PAGE_KEYS, "next_cursor")
 
 
-def rejected_pages(captures: DataFrame) -> DataFrame:
-    """Pages that yield no usable reply, with the reason.
+def rejected_pages(pages: DataFrame) -> DataFrame:
+    """Decoded pages that yield no usable reply, with the reason.
 
     Reasons: no_body, not_json, not_object, bad_code, no_replies (ok page
     without elements) and no_valid_id (elements, none with a usable id).
     """
-    st = page_status(captures)
+    st = page_status(pages)
     reason = (F.when(F.col("status") != P.STATUS_OK, F.col("status"))
               .when(F.col("n_replies") == 0, F.lit("no_replies"))
               .when(F.col("n_valid") == 0, F.lit("no_valid_id")))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.config import STALL_LIMIT
-from murmur.operators.payloads import PAGE_KEYS, valid_replies
+from murmur.operators.payloads import PAGE_KEYS, distinct_pages, valid_replies
 from murmur.operators.sequence import ordered_runs, running_scan
 
 REPLY_KEYS = ["thread_id", "rpid"]
@@ -30,12 +30,11 @@ def first_occurrences(replies: DataFrame) -> DataFrame:
 def dedup_replies(replies: DataFrame) -> DataFrame:
     """First arrival of each reply id plus ``n_seen``, its occurrence count.
 
-    Copies of a saved page count once; a repeat inside one page counts again.
-    Both aggregations run on one hash partitioning by (thread_id, rpid).
+    Input: valid reply elements of distinct pages, so each (page_seq, pos)
+    is one occurrence; a repeat inside one page counts again. One hash
+    aggregation by (thread_id, rpid), which spreads a large thread by id.
     """
-    occ = (replies.repartition(*REPLY_KEYS)
-           .groupBy(*REPLY_KEYS, "page_seq", "pos").agg(F.first("content").alias("content")))
-    agg = occ.groupBy(*REPLY_KEYS).agg(
+    agg = replies.groupBy(*REPLY_KEYS).agg(
         F.min(F.struct("page_seq", "pos", "content")).alias("f"),
         F.count(F.lit(1)).alias("n_seen"))
     return agg.select(*REPLY_KEYS, "f.page_seq", "f.pos", "f.content", "n_seen")
@@ -57,36 +56,40 @@ def number_replies(firsts: DataFrame) -> DataFrame:
             .drop("before", "_r"))
 
 
-def ingest_comments(captures: DataFrame) -> DataFrame:
-    """Captures to the numbered comment table: thread_id, num, rpid, content."""
-    numbered = number_replies(first_occurrences(valid_replies(captures)))
+def ingest_replies(pages: DataFrame) -> DataFrame:
+    """Decoded distinct pages to the numbered comment table:
+    thread_id, num, rpid, content."""
+    numbered = number_replies(first_occurrences(valid_replies(pages)))
     return numbered.select("thread_id", "num", "rpid", "content")
 
 
-def distinct_pages(captures: DataFrame) -> DataFrame:
-    return captures.select(*PAGE_KEYS).distinct()
+def ingest_comments(captures: DataFrame) -> DataFrame:
+    """Captures to the numbered comment table: thread_id, num, rpid, content."""
+    return ingest_replies(distinct_pages(captures))
 
 
-def page_new_counts(captures: DataFrame, pages: DataFrame | None = None) -> DataFrame:
-    """Every distinct page with ``new_count``: ids first seen on that page.
+def page_new_counts(pages: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Every decoded page with ``new_count``: ids first seen on that page.
 
-    ``pages`` may carry extra page columns (one row per page); by default
-    the distinct page keys of ``captures``.
+    ``pages`` holds one decoded row per page; ``columns`` names page
+    columns to keep besides the keys. The first-arrival counts and the page
+    list both come from the same page table, so it is decoded once.
     """
-    firsts = first_occurrences(valid_replies(captures).drop("content").withColumn("content", F.lit(None)))
+    firsts = (valid_replies(pages).groupBy(*REPLY_KEYS)
+              .agg(F.min(F.struct("page_seq", "pos")).alias("f"))
+              .select("thread_id", F.col("f.page_seq").alias("page_seq")))
     per_page = firsts.groupBy(*PAGE_KEYS).agg(F.count(F.lit(1)).alias("new_count"))
-    pages = distinct_pages(captures) if pages is None else pages
-    return (pages.join(per_page, PAGE_KEYS, "left")
+    return (pages.select(*PAGE_KEYS, *columns).join(per_page, PAGE_KEYS, "left")
             .withColumn("new_count", F.coalesce("new_count", F.lit(0)).cast("long")))
 
 
-def capture_yield(captures: DataFrame) -> DataFrame:
-    """New comments per saved page and the running total per thread.
+def capture_yield(pages: DataFrame) -> DataFrame:
+    """New comments per decoded page and the running total per thread.
 
-    Every distinct page is listed; failed pages and pages with only known
-    ids have new_count 0.
+    Every page is listed; failed pages and pages with only known ids have
+    new_count 0.
     """
-    runs = ordered_runs(page_new_counts(captures), ["thread_id"], "page_seq", "new_count",
+    runs = ordered_runs(page_new_counts(pages), ["thread_id"], "page_seq", "new_count",
                         F.col("new_count") > 0)
     return runs.drop("idx", "last_flagged")
 
@@ -147,11 +150,12 @@ def append_numbered(new: DataFrame, collected: DataFrame) -> DataFrame:
             .drop("_base"))
 
 
-def replace_threads(existing: DataFrame, captures: DataFrame) -> DataFrame:
+def replace_threads(existing: DataFrame, captures: DataFrame, fresh: DataFrame | None = None) -> DataFrame:
     """Re-crawl upsert: threads present in ``captures`` get freshly ingested
-    rows, all other threads keep their stored rows exactly."""
+    rows (``fresh``, by default ingested here), all other threads keep their
+    stored rows exactly."""
     crawled = captures.select("thread_id").distinct()
     kept = existing.join(crawled, "thread_id", "left_anti")
-    fresh = ingest_comments(captures)
+    fresh = ingest_comments(captures) if fresh is None else fresh
     cols = ["thread_id", "num", "rpid", "content"]
     return kept.select(*cols).unionByName(fresh.select(*cols))

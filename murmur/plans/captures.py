@@ -19,52 +19,68 @@ def _captures(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "captures")
 
 
+def _pages(spark: SparkSession, base: str) -> DataFrame:
+    """Captures decoded once, one compact row per distinct page."""
+    return PL.distinct_pages(_captures(spark, base))
+
+
+def staged_pages(spark: SparkSession, captures: DataFrame) -> DataFrame:
+    """Decode the pages once and write the compact page table.
+
+    Jobs whose plans branch (a page list next to first arrivals, running
+    totals joined back to their rows) would otherwise parse every body once
+    per branch, because the optimizer prunes each branch differently and the
+    branches no longer share a shuffle. Reading the written table instead
+    parses each body once and restarts failed tasks from the table.
+    """
+    return persist(spark, PL.distinct_pages(captures), "decoded_pages")
+
+
 def decode_payloads(spark: SparkSession, base: str) -> DataFrame:
     """Decode outcome, code and reply counts of every distinct page."""
-    return PL.page_status(_captures(spark, base)).select(
+    return PL.page_status(_pages(spark, base)).select(
         "thread_id", "page_seq", "status", "code", "n_replies", "n_valid")
 
 
 def rejected_captures(spark: SparkSession, base: str) -> DataFrame:
     """Write pages that yield no usable reply to a quarantine table."""
-    return persist(spark, PL.rejected_pages(_captures(spark, base)), "rejected_captures")
+    return persist(spark, PL.rejected_pages(_pages(spark, base)), "rejected_captures")
 
 
 def reply_rows(spark: SparkSession, base: str) -> DataFrame:
     """One row per reply element of ok pages, before id checks and dedup."""
-    return PL.reply_rows(_captures(spark, base))
+    return PL.reply_rows(_pages(spark, base))
 
 
 def dedup_replies(spark: SparkSession, base: str) -> DataFrame:
     """First arrival of each reply id with its occurrence count."""
-    return RP.dedup_replies(PL.valid_replies(_captures(spark, base)))
+    return RP.dedup_replies(PL.valid_replies(_pages(spark, base)))
 
 
 def next_cursor(spark: SparkSession, base: str) -> DataFrame:
     """The pagination cursor each ok page points to."""
-    return PL.page_cursors(_captures(spark, base))
+    return PL.page_cursors(_pages(spark, base))
 
 
 def capture_yield(spark: SparkSession, base: str) -> DataFrame:
     """New comments per page and the running total per thread."""
-    return RP.capture_yield(_captures(spark, base))
+    return RP.capture_yield(staged_pages(spark, _captures(spark, base)))
 
 
 def capture_stall(spark: SparkSession, base: str) -> DataFrame:
     """Unproductive-poll streaks and where a crawl would stop."""
-    stalls = RP.capture_stall(RP.page_new_counts(_captures(spark, base)), STALL_LIMIT)
+    stalls = RP.capture_stall(RP.page_new_counts(staged_pages(spark, _captures(spark, base))), STALL_LIMIT)
     return stalls.select("thread_id", "page_seq", "new_count", "streak", "exhausted")
 
 
 def crawl_progress(spark: SparkSession, base: str) -> DataFrame:
     """Per-thread pages, accepted pages, unique comments, last save, stop page.
 
-    Page status and new-reply counts meet in one page table; one ordered
-    pass gives the streaks and one aggregation per thread the rest.
+    The decoded page table gives both the page list and the first arrivals;
+    one ordered pass gives the streaks and one aggregation per thread the rest.
     """
-    captures = _captures(spark, base)
-    status = PL.page_status(captures).select("thread_id", "page_seq", "captured_at", "status")
-    stalls = RP.capture_stall(RP.page_new_counts(captures, status), STALL_LIMIT)
+    pages = staged_pages(spark, _captures(spark, base))
+    stalls = RP.capture_stall(RP.page_new_counts(pages, ("captured_at", "status")), STALL_LIMIT)
     return stalls.groupBy("thread_id").agg(
         F.count(F.lit(1)).cast("long").alias("pages"),
         F.count_if(F.col("status") == STATUS_OK).cast("long").alias("ok_pages"),
@@ -75,32 +91,35 @@ def crawl_progress(spark: SparkSession, base: str) -> DataFrame:
 
 def capture_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Distinct pages per thread and decode status, plus whole-table rows."""
-    status = PL.page_status(_captures(spark, base))
+    status = PL.page_status(_pages(spark, base))
     return (status.groupingSets([["thread_id", "status"], ["status"]], "thread_id", "status")
             .agg(F.count(F.lit(1)).cast("long").alias("pages")))
 
 
 def edited_replies(spark: SparkSession, base: str) -> DataFrame:
     """Reply ids whose text changed between saved pages."""
-    return RP.edited_replies(PL.valid_replies(_captures(spark, base)))
+    return RP.edited_replies(PL.valid_replies(_pages(spark, base)))
 
 
 def unseen_replies(spark: SparkSession, base: str) -> DataFrame:
     """Valid captured replies whose id has not been collected yet."""
-    firsts = RP.first_occurrences(PL.valid_replies(_captures(spark, base)))
+    firsts = RP.first_occurrences(PL.valid_replies(_pages(spark, base)))
     collected = read_table(spark, base, "collected_replies")
     return RP.unseen_replies(firsts, collected).select("thread_id", "rpid", "page_seq", "pos", "content")
 
 
 def ingest_comments(spark: SparkSession, base: str) -> DataFrame:
     """Write the numbered comment table made from saved pages."""
-    return persist(spark, RP.ingest_comments(_captures(spark, base)), "comments")
+    pages = staged_pages(spark, _captures(spark, base))
+    return persist(spark, RP.ingest_replies(pages), "comments")
 
 
 def replace_thread_comments(spark: SparkSession, base: str) -> DataFrame:
     """Write a new version of the comment table with re-crawled threads replaced."""
     existing = read_table(spark, base, "raw_comments")
-    return persist(spark, RP.replace_threads(existing, _captures(spark, base)), "comments")
+    captures = _captures(spark, base)
+    fresh = RP.ingest_replies(staged_pages(spark, captures))
+    return persist(spark, RP.replace_threads(existing, captures, fresh), "comments")
 
 
 def append_new_replies(spark: SparkSession, captures: DataFrame, collected: DataFrame,
@@ -119,7 +138,7 @@ def append_new_replies(spark: SparkSession, captures: DataFrame, collected: Data
     except Exception as err:  # a table without appends yet has no files
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-    firsts = RP.first_occurrences(PL.valid_replies(captures))
+    firsts = RP.first_occurrences(PL.valid_replies(staged_pages(spark, captures)))
     new = RP.unseen_replies(firsts, known)
     rows = RP.append_numbered(new, known).select(
         "thread_id", "num", "rpid", "content", "page_seq",

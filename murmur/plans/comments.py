@@ -13,6 +13,7 @@ from murmur.operators import keywords as KW
 from murmur.operators import replies as RP
 from murmur.operators import scoring as SC
 from murmur.operators import summary as SU
+from murmur.plans.captures import staged_pages
 from murmur.plans.store import persist
 from murmur.sources.tables import read_table
 
@@ -71,7 +72,8 @@ def analyze_and_summarize(spark: SparkSession, base: str, loader=None) -> DataFr
 
 def collect_and_analyze(spark: SparkSession, base: str, loader=None) -> DataFrame:
     """Whole flow: saved pages to numbered comments, scores, then the summary."""
-    comments = persist(spark, RP.ingest_comments(read_table(spark, base, "captures")), "comments")
+    pages = staged_pages(spark, read_table(spark, base, "captures"))
+    comments = persist(spark, RP.ingest_replies(pages), "comments")
     scored = persist(spark, SC.score_sentiment(comments, loader), "scored_comments")
     return persist(spark, SU.summary(scored, TOP_KEYWORDS), "summary")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from murmur.config import STALL_LIMIT
-from murmur.operators.payloads import valid_replies
+from murmur.operators.payloads import decode_pages, valid_replies
 from murmur.schemas import CAPTURES
 from murmur.sources.tables import stream_table
 from murmur.streaming.sinks import BATCH_COL, last_batch, read_batches, write_batch
@@ -39,7 +39,7 @@ def read_capture_stream(spark: SparkSession, path: str, max_files: int | None =
 
 def reply_stream(captures: DataFrame) -> DataFrame:
     """Valid replies of ok pages: thread_id, rpid, content, page_seq, pos, captured_at."""
-    return valid_replies(captures).select(
+    return valid_replies(decode_pages(captures)).select(
         "thread_id", "rpid", "content", "page_seq", "pos", "captured_at")
 
 

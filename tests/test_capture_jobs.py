@@ -57,7 +57,7 @@ def built(spark):
 
 def test_decode_status(built):
     rows, df = built
-    got = {(r.thread_id, r.page_seq): r.status for r in PL.page_status(df).collect()}
+    got = {(r.thread_id, r.page_seq): r.status for r in PL.page_status(PL.distinct_pages(df)).collect()}
     expected = {k: ref.decode(b)[0] for k, (_, b) in ref.distinct_pages(rows).items()}
     assert got == expected
     assert got[("t1", 2)] == "ok" and got[("t1", 4)] == "not_object" and got[("t1", 11)] == "bad_code"
@@ -82,7 +82,7 @@ def test_invalid_bytes_are_dropped(built):
 
 def test_stall_matches_reference(built):
     rows, df = built
-    got = rows_of(RP.capture_stall(RP.capture_yield(df), limit=3).select(
+    got = rows_of(RP.capture_stall(RP.capture_yield(PL.distinct_pages(df)), limit=3).select(
         "thread_id", "page_seq", "new_count", "running_total", "streak", "exhausted"))
     assert got == rows_of_list(ref.capture_stall(rows, limit=3))
 

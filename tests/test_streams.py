@@ -73,7 +73,7 @@ def test_reply_ingest_survives_restart_and_replay(spark, capture_parts, tmp_path
     keys = [(r.thread_id, r.rpid) for r in out.collect()]
     assert len(keys) == len(set(keys))
     captures = spark.read.schema(CAPTURES).parquet(f"{base}/captures.parquet")
-    expected = {(r.thread_id, r.rpid) for r in RP.first_occurrences(PL.valid_replies(captures)).collect()}
+    expected = {(r.thread_id, r.rpid) for r in RP.first_occurrences(PL.valid_replies(PL.distinct_pages(captures))).collect()}
     assert set(keys) == expected
 
 
@@ -90,7 +90,7 @@ def test_thread_totals_and_progress(spark, capture_parts, tmp_path):
     run(SI.start_capture_progress(SI.read_capture_stream(spark, source, max_files=1), psink, pckpt))
     totals = latest_rows(spark.read.parquet(sink), ["thread_id"])
     captures = spark.read.schema(CAPTURES).parquet(f"{base}/captures.parquet")
-    firsts = RP.first_occurrences(PL.valid_replies(captures))
+    firsts = RP.first_occurrences(PL.valid_replies(PL.distinct_pages(captures)))
     expected = firsts.groupBy("thread_id").agg(F.count(F.lit(1)).alias("total_comments"))
     assert rows_of(totals) == rows_of(expected)
     progress = spark.read.parquet(f"{psink}/pages")
