@@ -32,7 +32,8 @@ def _char_class(chars: str) -> str:
     return "[" + "".join(f"\\x{{{ord(c):X}}}" for c in chars) + "]"
 
 
-DELIMITER_PATTERN = _char_class(WHITESPACE + ASCII_DELIMITERS + WIDE_DELIMITERS) + "+"
+DELIMITERS = WHITESPACE + ASCII_DELIMITERS + WIDE_DELIMITERS
+DELIMITER_PATTERN = _char_class(DELIMITERS) + "+"
 
 
 def strip_ws(col: Column) -> Column:
@@ -49,7 +50,14 @@ def tokenize(col: Column, min_len: int = MIN_TOKEN_LENGTH) -> Column:
     """Keyword tokens in text order: maximal runs between delimiters.
 
     There is no case folding or word segmentation; tokens shorter than
-    ``min_len`` code points are dropped. Null text gives an empty array.
+    ``min_len`` code points (and empty runs) are dropped. Null text gives an
+    empty array.
+
+    Every delimiter is first mapped to a space, itself a delimiter, so the
+    token boundaries stay where they were and a plain split on the space
+    finds them; a regex class of all delimiters would test each character
+    against every member.
     """
-    parts = F.split(F.coalesce(col, F.lit("")), DELIMITER_PATTERN)
-    return F.filter(parts, lambda t: F.length(t) >= min_len)
+    spaced = F.translate(F.coalesce(col, F.lit("")), DELIMITERS, " " * len(DELIMITERS))
+    keep = max(min_len, 1)
+    return F.filter(F.split(spaced, " "), lambda t: F.length(t) >= keep)

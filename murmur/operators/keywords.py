@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 
 from murmur.config import TOP_KEYWORDS
 from murmur.functions.text import tokenize
+from murmur.operators.parallel import spread
 from murmur.operators.sequence import top_k_per_group
 
 
 def comment_tokens(comments: DataFrame, text_col: str = "content") -> DataFrame:
     """One row per comment with its token list in text order."""
-    return comments.select("thread_id", "num", tokenize(F.col(text_col)).alias("tokens"))
+    return spread(comments).select("thread_id", "num", tokenize(F.col(text_col)).alias("tokens"))
 
 
 def token_occurrences(comments: DataFrame, text_col: str = "content", keep: Sequence[str] = ()) -> DataFrame:
     """One row per token occurrence: thread_id, num, pos, token (+ ``keep``)."""
-    return comments.select(
+    return spread(comments).select(
         *keep, "thread_id", "num",
         F.posexplode(tokenize(F.col(text_col))).alias("pos", "token"))
 

@@ -1,0 +1,18 @@
+"""Spreading CPU-heavy row work over the cluster's cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer splits than the cluster has
+    cores, so that CPU-heavy row work (JSON parsing, tokenizing, model
+    scoring) runs on all of them. Inputs with enough splits, and streams,
+    pass unchanged, so large inputs pay no extra shuffle."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

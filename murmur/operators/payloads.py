@@ -13,22 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions import payload as P
+from murmur.operators.parallel import spread
 
 PAGE_KEYS = ["thread_id", "page_seq"]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input that arrives in fewer splits than the cluster has
-    cores, so that CPU-heavy row work (JSON parsing, model scoring) runs on
-    all of them. Inputs with enough splits, and streams, pass unchanged."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def decode_pages(captures: DataFrame) -> DataFrame:
     """One compact row per captures row.
 

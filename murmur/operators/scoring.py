@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from murmur.config import INFERENCE_BATCH, MAX_MODEL_TOKENS, NEUTRAL_THRESHOLD
 from murmur.functions.scores import is_valid_label, neutralize
 from murmur.functions.text import normalize_text
-from murmur.operators.payloads import spread
+from murmur.operators.parallel import spread
 from murmur.session import ship_package
 
 Predictor = Callable[[list], tuple]

@@ -23,6 +23,25 @@ def test_tokens_follow_the_rules(spark):
     assert got[1].t == []
 
 
+def _python_tokens(text):
+    import re
+
+    from murmur.functions.text import DELIMITERS
+    runs = re.split("[" + re.escape(DELIMITERS) + "]+", text or "")
+    return [t for t in runs if len(t) >= 2]
+
+
+def test_tokens_match_plain_python(spark):
+    # Made-up comment texts with delimiters at the edges, runs of mixed
+    # delimiters, emoji outside the basic plane and text of delimiters only.
+    texts = [",,a,bb,,ccc.", "  leading and trailing  ", "【标题】（注）“引”‘号’￥100", "x-y_z+w=v~u",
+             "𝔘𝔫𝔦 𝔠𝔬𝔡𝔢😀😀|a\\b/c", "\u3000\u2028\u205f", "a\tb\nc\rdd\x0bee\x0cff\x1cgg\x85hh",
+             "", None, "重复 重复 重复", "@@@@", "NA null nan"]
+    df = spark.createDataFrame([(t,) for t in texts], "c string")
+    got = [r.t for r in df.select(tokenize(F.col("c")).alias("t")).collect()]
+    assert got == [_python_tokens(t) for t in texts]
+
+
 def test_whitespace_strip_matches_python(spark):
     samples = ["　 ok 好　\t", "\x1c\x1dx\x85", "   a b  ", "", None, "NA"]
     df = spark.createDataFrame([(s,) for s in samples], "c string")
