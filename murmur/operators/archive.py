@@ -166,10 +166,12 @@ def sentiment_distribution(clean: DataFrame, by: Sequence[str] = (), all_groups:
         F.col("r.n").cast("long").alias("n"), _ratio(F.col("r.n"), F.col("_total"), 100.0).alias("pct"))
 
 
-def daily_sentiment_counts(clean: DataFrame) -> DataFrame:
-    """Clean rows per (comment_date, sentiment); rows without a date are left out."""
+def daily_sentiment_counts(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Clean rows per (``by``, comment_date, sentiment); rows without a date
+    are left out. Counts are summed map-side first, so a large thread or
+    region spreads over its days and labels."""
     return (clean.where(F.col("comment_date").isNotNull())
-            .groupBy("comment_date", "sentiment").agg(F.count(F.lit(1)).alias("n")))
+            .groupBy(*by, "comment_date", "sentiment").agg(F.count(F.lit(1)).alias("n")))
 
 
 def raw_label_counts(archive: DataFrame, labels=LABELS) -> DataFrame:

@@ -46,6 +46,12 @@ def daily_sentiment_counts(spark: SparkSession, base: str) -> DataFrame:
     return A.daily_sentiment_counts(A.clean_archive(_archive(spark, base)))
 
 
+def thread_daily_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Clean rows per thread, comment date and label: how each thread's mood
+    moves from day to day."""
+    return A.daily_sentiment_counts(A.clean_archive(_archive(spark, base)), by=["thread_id"])
+
+
 def archive_label_counts(spark: SparkSession, base: str) -> DataFrame:
     """Row count of every stored label text, dirty and null ones included."""
     return A.raw_label_counts(_archive(spark, base))
@@ -103,6 +109,11 @@ SELECT comment_date, sentiment, CAST(count(*) AS BIGINT) AS n FROM typed
 WHERE comment_date IS NOT NULL GROUP BY ALL
 """
 
+THREAD_DAILY_SENTIMENT_SQL = _DIST_CLEAN + """
+SELECT thread_id, comment_date, sentiment, CAST(count(*) AS BIGINT) AS n FROM typed
+WHERE comment_date IS NOT NULL GROUP BY ALL
+"""
+
 COMMENT_LENGTH_BY_LABEL_SQL = _DIST_CLEAN + """
 SELECT sentiment, CAST(count(*) AS BIGINT) AS n, min(comment_length) AS min_length,
        max(comment_length) AS max_length, avg(comment_length) AS avg_length

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from murmur.config import MIN_REGION_COMMENTS, TOP_REGIONS, UNKNOWN_REGION
 from murmur.operators import archive as A
@@ -20,6 +21,13 @@ def region_report(spark: SparkSession, base: str) -> DataFrame:
                            MIN_REGION_COMMENTS, TOP_REGIONS, UNKNOWN_REGION)
 
 
+def region_daily_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Clean rows of the regional report per region, comment date and label;
+    rows whose time is not an exact timestamp text are left out."""
+    clean = _clean(spark, base).withColumn("comment_date", A.comment_date(F.col("create_time")))
+    return A.daily_sentiment_counts(clean, by=["ip_location"])
+
+
 def region_cleaning_funnel(spark: SparkSession, base: str) -> DataFrame:
     """Rows left after each cleaning step of the regional report."""
     return A.region_cleaning_funnel(read_table(spark, base, "scored_archive"), UNKNOWN_REGION)
@@ -82,6 +90,22 @@ piv AS (
   FROM clean GROUP BY ip_location)
 """
 
+REGION_DAILY_SENTIMENT_SQL = """
+WITH clean AS (
+  SELECT ip_location, sentiment, create_time FROM scored_archive
+  WHERE content IS NOT NULL AND sentiment IS NOT NULL AND sentiment_score IS NOT NULL
+    AND ip_location IS NOT NULL
+    AND TRY_CAST(sentiment_score AS FLOAT) BETWEEN 0 AND 1
+    AND sentiment IN ('Positive', 'Negative', 'Neutral')
+    AND ip_location <> '未知'),
+dated AS (
+  SELECT *, CASE WHEN regexp_full_match(create_time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+                 THEN CAST(try_strptime(create_time, '%Y-%m-%d %H:%M:%S') AS DATE) END AS comment_date
+  FROM clean)
+SELECT ip_location, comment_date, sentiment, CAST(count(*) AS BIGINT) AS n FROM dated
+WHERE comment_date IS NOT NULL GROUP BY ALL
+"""
+
 REGION_REPORT_SQL = _REGION_CLEAN + """
 SELECT ip_location, positive, neutral, negative, total FROM piv
 WHERE total >= 50 ORDER BY total DESC, ip_location LIMIT 15

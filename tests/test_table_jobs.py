@@ -15,6 +15,8 @@ CASES = [
     (archive.thread_sentiment_report, archive.THREAD_SENTIMENT_REPORT_SQL),
     (archive.daily_sentiment_counts, archive.DAILY_SENTIMENT_COUNTS_SQL),
     (archive.archive_label_counts, archive.ARCHIVE_LABEL_COUNTS_SQL),
+    (archive.thread_daily_sentiment, archive.THREAD_DAILY_SENTIMENT_SQL),
+    (regions.region_daily_sentiment, regions.REGION_DAILY_SENTIMENT_SQL),
     (archive.comment_length_by_label, archive.COMMENT_LENGTH_BY_LABEL_SQL),
     (regions.region_report, regions.REGION_REPORT_SQL),
     (regions.region_cleaning_funnel, regions.REGION_CLEANING_FUNNEL_SQL),
