@@ -154,6 +154,13 @@ def score_sentiment(comments: DataFrame, loader: Callable[[], Predictor] | None
             .drop("_m"))
 
 
+def analyze_comments(comments: DataFrame, loader: Callable[[], Predictor] | None = None,
+                     threshold: float = NEUTRAL_THRESHOLD) -> DataFrame:
+    """The analysis run over collected comments: normalise, drop blank text,
+    score with the model from ``loader`` and apply the neutral threshold."""
+    return score_sentiment(comments, loader, threshold=threshold)
+
+
 def threshold_violations(scored: DataFrame, threshold: float = NEUTRAL_THRESHOLD) -> DataFrame:
     """Rows whose label or score breaks the label set or the neutral rule.
 

@@ -78,3 +78,9 @@ def summary(scored: DataFrame, k: int = TOP_KEYWORDS, by: Sequence[str] = (),
         *by, *share_columns(F.col("n"), counts),
         timeline(F.col("n")).alias("timeline"),
         keywords.alias("keywords"))
+
+
+def analysis_summary(scored: DataFrame, k: int = TOP_KEYWORDS, by: Sequence[str] = ()) -> DataFrame:
+    """Label shares, positional timeline and top-``k`` keywords of scored
+    comments, one row (per group of ``by``)."""
+    return summary(scored, k, by)

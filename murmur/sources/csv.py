@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from murmur.schemas import SCORED_ARCHIVE
+from murmur.schemas import RAW_COMMENTS, SCORED_ARCHIVE
 
 _COMMON = {
     "header": "true",
@@ -66,3 +66,25 @@ def read_archive_csv(spark: SparkSession, path: str, line_sep: str = "\r\n") ->
     lines; a folder of files is read in parallel, one task per file.
     """
     return read_csv(spark, path, SCORED_ARCHIVE, line_sep)
+
+
+def scan_comments_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_COMMENTS) -> DataFrame:
+    """Read a comment export (raw or scored) with its declared column types."""
+    return read_csv(spark, path, schema)
+
+
+def scan_archive_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a scored archive export, every column as a string."""
+    return read_archive_csv(spark, path)
+
+
+def write_comments_csv(df: DataFrame, path: str) -> None:
+    """Write the comment table (thread_id, num, rpid, content) as headed CSV,
+    replacing ``path``; text is not trimmed."""
+    write_csv(df.select("thread_id", "num", "rpid", "content"), path)
+
+
+def write_scored_csv(df: DataFrame, path: str) -> None:
+    """Write scored comments with all their columns as headed CSV, replacing
+    ``path``, with no index column."""
+    write_csv(df, path)

@@ -23,6 +23,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def scan_captures(spark: SparkSession, path: str) -> DataFrame:
+    """Saved response pages (thread_id, page_seq, captured_at, body) from
+    Parquet at ``path``, with the declared schema."""
+    return spark.read.schema(TABLES["captures"]).parquet(path)
+
+
 def stream_table(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
     """A Parquet table as a file stream with a declared schema.
 

@@ -58,6 +58,16 @@ def unique_replies(captures: DataFrame, watermark: str | None = None) -> DataFra
             .dropDuplicatesWithinWatermark(REPLY_KEYS))
 
 
+def stream_ingest(captures: DataFrame, watermark: str | None = None) -> DataFrame:
+    """The stream of unique valid replies of a capture stream."""
+    return unique_replies(captures, watermark)
+
+
+def stream_running_count(replies: DataFrame) -> DataFrame:
+    """Running count of unique replies per thread: thread_id, total_comments."""
+    return replies.groupBy("thread_id").agg(F.count(F.lit(1)).cast("long").alias("total_comments"))
+
+
 def start_reply_ingest(captures: DataFrame, sink: str, checkpoint: str,
                        watermark: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Append each unique valid reply to the Parquet folder ``sink``.
@@ -83,8 +93,7 @@ def start_thread_totals(captures: DataFrame, sink: str, checkpoint: str,
     total of a thread is its row with the highest batch id.
     """
     use_rocksdb_state(captures.sparkSession)
-    totals = (unique_replies(captures).groupBy("thread_id")
-              .agg(F.count(F.lit(1)).cast("long").alias("total_comments")))
+    totals = stream_running_count(unique_replies(captures))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, sink, batch_id)

@@ -144,6 +144,12 @@ def start_summary(scored: DataFrame, sink: str, checkpoint: str, k: int = TOP_KE
     return writer.start()
 
 
+def stream_summary(scored: DataFrame, sink: str, checkpoint: str, k: int = TOP_KEYWORDS,
+                   available_now: bool = True) -> StreamingQuery:
+    """Keep the analysis summary of a scored-comment stream current; see ``start_summary``."""
+    return start_summary(scored, sink, checkpoint, k, available_now)
+
+
 SUMMARY_SCHEMA = "pos double, neu double, neg double, timeline array<bigint>, keywords array<string>, batch_id long"
 
 
