@@ -27,11 +27,13 @@ def _pages(spark: SparkSession, base: str) -> DataFrame:
 def staged_pages(spark: SparkSession, captures: DataFrame) -> DataFrame:
     """Decode the pages once and write the compact page table.
 
-    Jobs whose plans branch (a page list next to first arrivals, running
-    totals joined back to their rows) would otherwise parse every body once
-    per branch, because the optimizer prunes each branch differently and the
-    branches no longer share a shuffle. Reading the written table instead
-    parses each body once and restarts failed tasks from the table.
+    Jobs whose plans branch over the pages (a page list next to first
+    arrivals, running totals joined back to their rows) would otherwise
+    parse every body once per branch, because the optimizer prunes each
+    branch differently and the branches no longer share a shuffle. Reading
+    the written table instead parses each body once and restarts failed
+    tasks from the table. Numbering alone needs no staging: its branches
+    start after the first-arrival aggregation, whose shuffle they share.
     """
     return persist(spark, PL.distinct_pages(captures), "decoded_pages")
 
@@ -110,16 +112,13 @@ def unseen_replies(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_comments(spark: SparkSession, base: str) -> DataFrame:
     """Write the numbered comment table made from saved pages."""
-    pages = staged_pages(spark, _captures(spark, base))
-    return persist(spark, RP.ingest_replies(pages), "comments")
+    return persist(spark, RP.ingest_comments(_captures(spark, base)), "comments")
 
 
 def replace_thread_comments(spark: SparkSession, base: str) -> DataFrame:
     """Write a new version of the comment table with re-crawled threads replaced."""
     existing = read_table(spark, base, "raw_comments")
-    captures = _captures(spark, base)
-    fresh = RP.ingest_replies(staged_pages(spark, captures))
-    return persist(spark, RP.replace_threads(existing, captures, fresh), "comments")
+    return persist(spark, RP.replace_threads(existing, _captures(spark, base)), "comments")
 
 
 def append_new_replies(spark: SparkSession, captures: DataFrame, collected: DataFrame,
@@ -138,7 +137,7 @@ def append_new_replies(spark: SparkSession, captures: DataFrame, collected: Data
     except Exception as err:  # a table without appends yet has no files
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-    firsts = RP.first_occurrences(PL.valid_replies(staged_pages(spark, captures)))
+    firsts = RP.first_occurrences(PL.valid_replies(PL.distinct_pages(captures)))
     new = RP.unseen_replies(firsts, known)
     rows = RP.append_numbered(new, known).select(
         "thread_id", "num", "rpid", "content", "page_seq",
