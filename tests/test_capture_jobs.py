@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-import capture_reference as ref
+import capture_rules as ref
 from conftest import data_dir
 from helpers import rows_of
 from murmur.operators import payloads as PL
@@ -63,7 +63,7 @@ def test_decode_status(built):
     assert got[("t1", 2)] == "ok" and got[("t1", 4)] == "not_object" and got[("t1", 11)] == "bad_code"
 
 
-def test_ingest_matches_reference(built):
+def test_ingest_matches_plain_python(built):
     rows, df = built
     got = rows_of(RP.ingest_comments(df))
     assert got == rows_of_list(ref.ingest_comments(rows))
@@ -80,7 +80,7 @@ def test_invalid_bytes_are_dropped(built):
     assert got[("t1", "20")] == "xy"
 
 
-def test_stall_matches_reference(built):
+def test_stall_matches_plain_python(built):
     rows, df = built
     got = rows_of(RP.capture_stall(RP.capture_yield(PL.distinct_pages(df)), limit=3).select(
         "thread_id", "page_seq", "new_count", "running_total", "streak", "exhausted"))
@@ -93,7 +93,7 @@ def rows_of_list(items):
 
 
 @pytest.mark.parametrize("tables", ["odd", "sf0.001"])
-def test_generated_tables_match_reference(spark, tables):
+def test_generated_tables_match_plain_python(spark, tables):
     base = data_dir(tables)
     cap = spark.read.schema(CAPTURES).parquet(f"{base}/captures.parquet")
     rows = [(r.thread_id, r.page_seq, r.captured_at, r.body) for r in cap.collect()]

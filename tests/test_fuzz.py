@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-import capture_reference as ref
+import capture_rules as ref
 from helpers import rows_of
 from murmur.functions.text import DELIMITERS, WHITESPACE, normalize_text, tokenize
 from murmur.operators import payloads as PL
