@@ -5,9 +5,10 @@ signature, and an empty bin borrows from the first filled one of a fixed random
 order (optimal densification). Bands of bins put similar documents into common
 buckets. In each bucket every document is paired with one centre only, the
 document with the most company, so pairs grow with a bucket's size and not its
-square. Pairs are confirmed on the full shingle sets. Documents that stay apart
-from their bucket's centre are then compared with the bucket's other groups, so
-that a link between two documents that both differ from the centre isn't lost.
+square. Pairs are confirmed on the full shingle sets. Where a bucket's documents
+still fall into several groups, they are compared with each other in blocks of
+bounded size, so that a link between two documents that both differ from the
+centre isn't lost; only links that join groups leave a block.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from murmur.session import ship_package
 
 #: Four bins a band and 32 bands miss a pair of similarity 0.8 once in 20 million times.
 BANDS, ROWS = 32, 4
+#: Documents of a bucket that are compared in one task.
+BLOCK = 1024
 _BINS = BANDS * ROWS
 _RANDOM = np.random.default_rng(7)
 _PROBES = np.array([_RANDOM.permutation(_BINS) for _ in range(_BINS)])
@@ -71,25 +74,84 @@ def describe(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", features("text").alias("f")).select("doc_id", "f.*")
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose full shingle sets overlap by ``percent`` of their union or more."""
-    spark = docs.sparkSession
-    ship_package(spark)
+def shingle_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """The written shingle sets (``node``, ``own``) of the documents whose ids are in ``ids`` (``node``)."""
+    ship_package(docs.sparkSession)
 
     @F.pandas_udf("array<long>")
     def hashes(texts: pd.Series) -> pd.Series:
         return pd.Series([shingles(t, size).view(np.int64) for t in texts], dtype=object)
 
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = persist(spark, docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-                   .select("doc_id", hashes("text").alias("own")), "shingle-sets")
-    side = lambda c: sets.select(F.col("doc_id").alias(c), F.col("own").alias(f"set_{c}"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
+    rows = docs.select(F.col("doc_id").alias("node"), "text").join(ids.distinct(), "node", "left_semi")
+    return persist(docs.sparkSession, rows.select("node", hashes("text").alias("own")), "shingle-sets")
+
+
+def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose full shingle sets overlap by ``percent`` of their union or more."""
+    sets = shingle_sets(docs, pairs.select(F.col("a").alias("node")).union(pairs.select("b")), size)
+    side = lambda c: sets.select(F.col("node").alias(c), F.col("own").alias(f"set_{c}"))
     union = F.size("set_a") + F.size("set_b") - F.col("common")
-    return (pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", common)
+    return (pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
             .where(100 * F.col("common") >= percent * union).select("a", "b"))
 
 
+def common_counts(left: list[np.ndarray], right: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many hashes each set on the left shares with each on the right, by products of 0/1 matrices a few columns wide."""
+    flat = [np.concatenate(side) for side in (left, right)]
+    owner = [np.repeat(np.arange(len(side)), [len(x) for x in side]) for side in (left, right)]
+    shared = np.intersect1d(*flat)
+    place = [np.minimum(np.searchsorted(shared, x), max(len(shared) - 1, 0)) for x in flat]
+    total = np.zeros((len(left), len(right)), dtype=np.float32)
+    if len(shared):
+        known = [shared[p] == x for p, x in zip(place, flat)]
+        for start in range(0, len(shared), columns):
+            parts = []
+            for side, p, o, k in zip((left, right), place, owner, known):
+                now = k & (p >= start) & (p < start + columns)
+                part = np.zeros((len(side), columns), dtype=np.float32)
+                part[o[now], p[now] - start] = 1
+                parts.append(part)
+            total += parts[0] @ parts[1].T
+    return total.astype(np.int64)
+
+
+def link_block(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
+    """Links (document, smallest document it reaches) between two blocks of documents (``node``, ``own``)."""
+    common = common_counts(left["own"].tolist(), right["own"].tolist())
+    sizes = [side["own"].map(len).to_numpy() for side in (left, right)]
+    linked = 100 * common >= percent * (sizes[0][:, None] + sizes[1][None] - common)
+    a, b = left["node"].to_numpy(), right["node"].to_numpy()
+    low_a, low_b, far = a, b, np.iinfo(np.int64).max
+    while True:
+        new_a = np.minimum(low_a, np.where(linked, low_b[None], far).min(axis=1))
+        new_b = np.minimum(low_b, np.where(linked, new_a[:, None], far).min(axis=0))
+        if (new_a == low_a).all() and (new_b == low_b).all():
+            return [(x, y) for x, y in zip([*a.tolist(), *b.tolist()], [*low_a.tolist(), *low_b.tolist()]) if x != y]
+        low_a, low_b = new_a, new_b
+
+
+def link_apart(grouped: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links within buckets whose members (``bucket``, ``node``, ``component``) are in several groups."""
+    spark = docs.sparkSession
+    # Of two members one is the centre, so they have been compared. Buckets with the same members are taken once.
+    open_buckets = (grouped.groupBy("bucket").agg(F.count("*").alias("members"), F.sum(F.xxhash64("node") % 2**40).alias("who"),
+                                                  F.min("component").alias("low"), F.max("component").alias("high"))
+                    .where("members > 2 AND low != high").groupBy("members", "who").agg(F.min("bucket").alias("bucket"))
+                    .select("bucket", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")))
+    rows = persist(spark, grouped.join(persist(spark, open_buckets, "open-buckets"), "bucket").select("bucket", "node", "blocks"), "apart")
+    sets = shingle_sets(docs, rows.select("node"), size)
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = (rows.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("bucket", "node", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+
+    def link(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        left, right = block[block["block"] == key[1]], block[block["block"] == key[2]]
+        found = link_block(left, right, percent) if len(left) and len(right) else []
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return dealt.join(sets, "node").groupBy("bucket", "i", "j").applyInPandas(link, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Every document with ``n_shingles``, ``component_id`` (smallest doc_id it is linked to, over any number of links) and ``kept``.
 
@@ -110,27 +172,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     centres = persist(spark, members.join(company, "node").groupBy("bucket")
                       .agg(F.max(F.struct("company", (-F.col("node")).alias("c"))).alias("m"))
                       .select("bucket", (-F.col("m.c")).alias("centre")), "bucket-centres")
-    # Sets whose sizes differ by more than the limit can't be similar enough.
-    sized = members.select("bucket", "node", "n_shingles")
     stars = (members.join(centres, "bucket").where("node != centre")
              .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
     links = persist(spark, confirm(persist(spark, stars, "star-pairs"), docs, size, percent), "star-links")
     groups = connected_components(links)
-    grouped = persist(spark, sized.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped")
-    main = grouped.join(centres, (grouped["bucket"] == centres["bucket"]) & (grouped["node"] == centres["centre"])).select(
-        centres["bucket"], F.col("component").alias("main"))
-    apart = persist(spark, grouped.join(persist(spark, main, "main-groups"), "bucket").where("component != main")
-                    .select("bucket", F.col("node").alias("x"), F.col("component").alias("own"), F.col("n_shingles").alias("n"),
-                            "main"), "apart")
-    similar_size = (100 * F.least("n", "n_shingles") >= percent * F.greatest("n", "n_shingles"))
-    rest = (apart.join(grouped, "bucket").where((F.col("own") != F.col("component")) & similar_size)
-            .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-            .join(persist(spark, stars, "star-pairs"), ["a", "b"], "left_anti"))
-    rest = persist(spark, rest, "other-pairs")
-    if not rest.isEmpty():
-        more = persist(spark, confirm(rest, docs, size, percent), "other-links")
-        if not more.isEmpty():
-            groups = connected_components(links.union(more))
+    grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    more = persist(spark, link_apart(persist(spark, grouped, "grouped"), docs, size, percent), "other-links")
+    if not more.isEmpty():
+        groups = connected_components(links.union(more))
     classes = persist(spark, nodes.join(groups, "node", "left").where("copies > 1 OR component IS NOT NULL")
                       .select("set_a", "set_b", F.coalesce("component", "node").alias("component")), "classes")
     own = F.when(F.col("n_shingles") > 0, F.col("component"))
