@@ -9,7 +9,7 @@ binary form.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions.text import strip_ws
@@ -36,20 +36,21 @@ def utf8_text(body: Column) -> Column:
     return F.when(F.is_valid_utf8(raw), raw).otherwise(restored)
 
 
-def _closed(text: Column) -> Column:
-    # Spark's JSON parser stops after the first value; a document that opens
-    # an object, array or string must also end with its closing character.
-    first = F.substring(text, 1, 1)
-    last = F.substring(text, -1, 1)
-    return (F.when(first == "{", last == "}")
-            .when(first == "[", last == "]")
-            .when(first == '"', (last == '"') & (F.length(text) >= 2))
-            .otherwise(F.lit(True)))
+def parse_json(text: Column) -> Column:
+    """Whole-document JSON parse to VARIANT; null when it does not parse.
+
+    Spark's parsers stop after the first value. Text after it can't fit both an
+    array and an object around it, so a document must parse inside both. Of a
+    repeated key the last value counts, given ``allow_repeated_keys``.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(alone, F.try_variant_get(wrapped, "$.v", "variant"))
 
 
-def parse_json(text: Column) -> Column:
-    """Whole-document JSON parse to VARIANT; null when it does not parse."""
-    return F.when(_closed(text), F.try_parse_json(text))
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let VARIANT parsing take JSON objects that repeat a key, as JSON parsers commonly do."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _bind(df, **cols: Column):

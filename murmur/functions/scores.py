@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from murmur.config import LABELS, NEUTRAL_THRESHOLD
 
 
+_NUMBER = (r"^[\x00-\x20]*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+           r"|(?i:nan|inf|infinity))[\x00-\x20]*$")
+
+
 def score_as_float(col: Column) -> Column:
     """Score text as a 32-bit float, null when it does not read as a number.
 
     Surrounding blanks, exponent form and the NaN/infinity words are
-    accepted, as Spark's string-to-float cast does; rounding to float makes
-    ``1.00000001`` exactly 1.
+    accepted; type suffixes and hexadecimal forms, which a plain cast would
+    take, are not. Rounding to float makes ``1.00000001`` exactly 1.
     """
-    return col.try_cast("float")
+    return F.when(col.rlike(_NUMBER), col.try_cast("float"))
 
 
 def is_valid_label(col: Column, labels=LABELS) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions import payload as P
-from murmur.operators.parallel import spread
 
 PAGE_KEYS = ["thread_id", "page_seq"]
 
@@ -26,7 +25,8 @@ def decode_pages(captures: DataFrame) -> DataFrame:
     array of (rpid, content) with content the message or empty text) and
     next_cursor (ok pages only). Runs row by row; copies of a page stay.
     """
-    pages = P.with_payload(spread(captures), "body")
+    P.allow_repeated_keys(captures.sparkSession)
+    pages = P.with_payload(captures, "body")
     ok = F.col("status") == P.STATUS_OK
     replies = F.transform(P.replies_of(F.col("payload")), lambda r: F.struct(
         r["rpid"].alias("rpid"), F.coalesce(r["content"]["message"], F.lit("")).alias("content")))

@@ -1,6 +1,7 @@
 """Sentiment scoring: a caller-supplied model run as an Arrow-batched UDF.
 
-A model is given as a loader: a zero-argument callable returning
+A model is given as a loader: a callable, without arguments or with
+``max_length``, returning
 ``predict(texts) -> (labels, probabilities)`` for a list of texts, where each
 label is Positive or Negative and its probability lies in [0.5, 1]. The
 loader runs at most once per Python worker, on the first non-empty batch, so
@@ -13,18 +14,20 @@ which lets the UDF path be checked against a plan without Python.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 import math
 import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.config import INFERENCE_BATCH, MAX_MODEL_TOKENS, NEUTRAL_THRESHOLD
 from murmur.functions.scores import is_valid_label, neutralize
 from murmur.functions.text import normalize_text
-from murmur.operators.parallel import spread
 from murmur.session import ship_package
 
 Predictor = Callable[[list], tuple]
@@ -51,9 +54,15 @@ def _alternation(words) -> str:
 POSITIVE_PATTERN = _alternation(POSITIVE_CUES)
 NEGATIVE_PATTERN = _alternation(NEGATIVE_CUES)
 
-# Probability of the lexicon model: logistic in the cue margin.
+# Probability of the lexicon model: logistic in the cue margin. One clear cue
+# passes the neutral threshold, none or a draw doesn't.
 LEXICON_BIAS = 0.8
-LEXICON_SLOPE = 1.6
+LEXICON_SLOPE = 2.2
+
+
+def first_tokens(n: int) -> str:
+    """A pattern, read alike by Python and Java, for a text's first ``n`` tokens."""
+    return rf"^(?:[\t-\r ]*+(?:[A-Za-z0-9]++|[^A-Za-z0-9\t-\r ])){{0,{n}}}+"
 
 
 def lexicon_probability(margin: int) -> float:
@@ -63,59 +72,66 @@ def lexicon_probability(margin: int) -> float:
 class LexiconModel:
     """Cue-word model: label by the sign of (positive - negative) cue hits.
 
-    It reads at most ``max_tokens`` characters of each text.
+    It reads at most ``max_length`` tokens of each text; a token is a run of
+    ASCII letters and digits or any other single character but white space.
     """
 
-    def __init__(self, max_tokens: int = MAX_MODEL_TOKENS):
-        self.max_tokens = max_tokens
+    def __init__(self, max_length: int = MAX_MODEL_TOKENS):
+        self._start = re.compile(first_tokens(max_length))
         self._pos = re.compile(POSITIVE_PATTERN)
         self._neg = re.compile(NEGATIVE_PATTERN)
 
     def __call__(self, texts):
         labels, probs = [], []
         for t in texts:
-            t = t[: self.max_tokens]
+            t = self._start.match(t)[0]
             margin = len(self._pos.findall(t)) - len(self._neg.findall(t))
             labels.append("Positive" if margin >= 0 else "Negative")
             probs.append(lexicon_probability(margin))
         return labels, probs
 
 
-def lexicon_loader() -> Predictor:
-    return LexiconModel()
+def lexicon_loader(max_length: int = MAX_MODEL_TOKENS) -> Predictor:
+    return LexiconModel(max_length)
 
 
-def lexicon_columns(text: Column, max_tokens: int = MAX_MODEL_TOKENS) -> tuple[Column, Column]:
+def lexicon_columns(text: Column, max_length: int = MAX_MODEL_TOKENS) -> tuple[Column, Column]:
     """The lexicon model as native expressions: (label, probability)."""
-    t = F.substring(text, 1, max_tokens)
+    t = F.regexp_substr(text, F.lit(first_tokens(max_length)))
     margin = F.regexp_count(t, F.lit(POSITIVE_PATTERN)) - F.regexp_count(t, F.lit(NEGATIVE_PATTERN))
     label = F.when(margin >= 0, F.lit("Positive")).otherwise(F.lit("Negative"))
     prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(LEXICON_BIAS) + F.lit(LEXICON_SLOPE) * F.abs(margin))))
     return label, prob
 
 
-_MODELS: dict[int, Predictor] = {}
+# The worker's model and the key of the loader that made it.
+_LOADED: dict[str, Predictor] = {}
 
 
-def _model(loader: Callable[[], Predictor]) -> Predictor:
-    key = id(loader)
-    if key not in _MODELS:
-        _MODELS[key] = loader()
-    return _MODELS[key]
+def _model(key: str, loader: Callable[..., Predictor], max_length: int) -> Predictor:
+    if key not in _LOADED:
+        _LOADED.clear()
+        takes_length = "max_length" in inspect.signature(loader).parameters
+        _LOADED[key] = loader(max_length=max_length) if takes_length else loader()
+    return _LOADED[key]
 
 
-def model_udf(loader: Callable[[], Predictor], batch_size: int = INFERENCE_BATCH):
+def model_udf(loader: Callable[..., Predictor], batch_size: int = INFERENCE_BATCH, max_length: int = MAX_MODEL_TOKENS):
     """Iterator pandas UDF: text -> struct<label string, score double>.
 
     Arrow carries whole record batches to the worker; the model sees slices
-    of ``batch_size`` texts. The loaded model is cached per worker process.
+    of ``batch_size`` texts. A worker keeps one model. It is known by the
+    loader's content, so equal loaders share it, also those of notebooks, and
+    another loader never gets it.
     """
+    key = hashlib.sha256(cloudpickle.dumps((loader, max_length))).hexdigest()
+
     @F.pandas_udf("label string, score double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             labels, probs = [], []
             if len(texts):
-                predict = _model(loader)
+                predict = _model(key, loader, max_length)
                 values = texts.tolist()
                 for i in range(0, len(values), batch_size):
                     lab, pr = predict(values[i:i + batch_size])
@@ -134,20 +150,23 @@ def clean_comment_text(comments: DataFrame, text_col: str = "content") -> DataFr
 
 def score_sentiment(comments: DataFrame, loader: Callable[[], Predictor] | None = None,
                     text_col: str = "content", batch_size: int = INFERENCE_BATCH,
-                    threshold: float = NEUTRAL_THRESHOLD, native: bool = False) -> DataFrame:
+                    threshold: float = NEUTRAL_THRESHOLD, native: bool = False,
+                    max_length: int = MAX_MODEL_TOKENS) -> DataFrame:
     """Normalise, drop blank comments, score and apply the neutral threshold.
 
     Adds ``sentiment`` and ``sentiment_score``. With ``native=True`` the
-    lexicon model runs as Spark expressions instead of through the UDF.
+    lexicon model runs as Spark expressions instead of through the UDF. The
+    model reads at most ``max_length`` of its own tokens of a text: a loader
+    with a parameter of that name gets the limit and has to keep it.
     """
     cleaned = clean_comment_text(comments, text_col)
     if native:
-        label, prob = lexicon_columns(F.col(text_col))
+        label, prob = lexicon_columns(F.col(text_col), max_length)
         scored = cleaned.withColumn("_m", F.struct(label.alias("label"), prob.alias("score")))
     else:
         ship_package(comments.sparkSession)
-        udf = model_udf(loader or lexicon_loader, batch_size)
-        scored = spread(cleaned).withColumn("_m", udf(F.col(text_col)))
+        udf = model_udf(loader or lexicon_loader, batch_size, max_length)
+        scored = cleaned.withColumn("_m", udf(F.col(text_col)))
     return (scored
             .withColumn("sentiment_score", F.col("_m.score").cast("double"))
             .withColumn("sentiment", neutralize(F.col("_m.label"), F.col("sentiment_score"), threshold))

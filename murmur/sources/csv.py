@@ -9,6 +9,8 @@ null (an empty unquoted field) from empty text (a quoted empty field).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -23,9 +25,10 @@ _COMMON = {
 
 
 # Read-side stand-in for null. An empty unquoted field is handed over as this
-# text and then read as null, while a quoted empty field stays empty text; a
-# NUL character never occurs unquoted in the files these readers take.
-_NULL_MARK = "\u0000"
+# text and then read as null, while a quoted empty field stays empty text. The
+# mark is new for each read, so no text of a file can equal it.
+def _null_mark() -> str:
+    return f"null-{uuid.uuid4().hex}"
 
 
 def write_csv(df: DataFrame, path: str, line_sep: str = "\n") -> None:
@@ -52,7 +55,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_sep: str
             .option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
-            .option("nullValue", _NULL_MARK)
+            .option("nullValue", _null_mark())
             .option("emptyValue", "")
             .option("lineSep", line_sep)
             .csv(path))
