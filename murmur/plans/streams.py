@@ -36,7 +36,7 @@ def stream_ingest_replies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_ingest_watermarked(spark: SparkSession, base: str, watermark: str = "2 days") -> DataFrame:
-    """Reply ingest whose dedup state keeps ids for ``watermark`` of capture time."""
+    """Reply ingest that looks for copies within ``watermark`` of capture time and keeps late new replies."""
     sink, ckpt = _folders(spark, "replies_watermarked")
     _run(SI.start_reply_ingest(SI.read_capture_stream(spark, table_path(base, "captures")), sink, ckpt,
                                watermark=watermark))

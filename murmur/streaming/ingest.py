@@ -43,24 +43,9 @@ def reply_stream(captures: DataFrame) -> DataFrame:
         "thread_id", "rpid", "content", "page_seq", "pos", "captured_at")
 
 
-def unique_replies(captures: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Each (thread_id, rpid) once.
-
-    Without ``watermark`` every id is remembered for the whole run, so an id
-    is never admitted twice. With a watermark such as ``"2 days"`` on
-    captured_at, ids older than the watermark leave the state: state stays
-    bounded, but a copy arriving after that delay is admitted again.
-    """
-    replies = reply_stream(captures)
-    if watermark is None:
-        return replies.dropDuplicates(REPLY_KEYS)
-    return (replies.withWatermark("captured_at", watermark)
-            .dropDuplicatesWithinWatermark(REPLY_KEYS))
-
-
-def stream_ingest(captures: DataFrame, watermark: str | None = None) -> DataFrame:
-    """The stream of unique valid replies of a capture stream."""
-    return unique_replies(captures, watermark)
+def unique_replies(captures: DataFrame) -> DataFrame:
+    """Each (thread_id, rpid) once; every id is remembered for the whole run."""
+    return reply_stream(captures).dropDuplicates(REPLY_KEYS)
 
 
 def stream_running_count(replies: DataFrame) -> DataFrame:
@@ -73,10 +58,14 @@ def start_reply_ingest(captures: DataFrame, sink: str, checkpoint: str,
     """Append each unique valid reply to the Parquet folder ``sink``.
 
     The file sink records every committed micro-batch in its log, so a
-    restart from ``checkpoint`` and a replayed batch add no row twice.
+    restart from ``checkpoint`` and a replayed batch add no row twice. With a
+    ``watermark`` such as ``"2 days"`` no ids are kept in memory; see
+    ``start_bounded_ingest``.
     """
+    if watermark is not None:
+        return start_bounded_ingest(captures, sink, checkpoint, watermark, available_now)
     use_rocksdb_state(captures.sparkSession)
-    rows = unique_replies(captures, watermark).select("thread_id", "rpid", "content", "page_seq", "pos")
+    rows = unique_replies(captures).select("thread_id", "rpid", "content", "page_seq", "pos")
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     if available_now:
@@ -84,6 +73,39 @@ def start_reply_ingest(captures: DataFrame, sink: str, checkpoint: str,
     return writer.start(sink)
 
 
+INGESTED_SCHEMA = "thread_id string, rpid string, content string, page_seq long, pos int, captured_at timestamp, batch_id long"
+
+
+def start_bounded_ingest(captures: DataFrame, sink: str, checkpoint: str, watermark: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Append new valid replies without any dedup state; the sink itself tells what is known.
+
+    A reply captured within ``watermark`` of the latest stored one is compared
+    with the replies stored for that time only, so a copy that comes later than
+    that is admitted again. An older, late reply is compared with the whole sink,
+    so it is neither lost nor stored twice.
+    """
+    spark = captures.sparkSession
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(REPLY_KEYS)
+        stored = read_batches(spark, sink, INGESTED_SCHEMA)
+        if stored is not None:
+            stored = stored.where(F.col("batch_id") < batch_id)
+            since = stored.agg(F.max("captured_at") - F.expr(f"INTERVAL {watermark}")).first()[0]
+            if since is not None:
+                recent = lambda df: df.where(F.coalesce(F.col("captured_at") >= F.lit(since), F.lit(False)))
+                late = fresh.where(F.coalesce(F.col("captured_at") < F.lit(since), F.lit(True)))
+                fresh = (recent(fresh).join(recent(stored).select(REPLY_KEYS), REPLY_KEYS, "left_anti")
+                         .unionByName(late.join(stored.select(REPLY_KEYS), REPLY_KEYS, "left_anti")))
+        write_batch(fresh, sink, batch_id)
+
+    writer = reply_stream(captures).writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def start_thread_totals(captures: DataFrame, sink: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Running count of unique replies per thread.
