@@ -38,13 +38,18 @@ def decode_pages(captures: DataFrame) -> DataFrame:
         F.when(ok, P.next_cursor(F.col("payload"))).alias("next_cursor"))
 
 
-def distinct_pages(captures: DataFrame) -> DataFrame:
+def distinct_pages(captures: DataFrame, texts: bool = True) -> DataFrame:
     """``decode_pages`` with one row per (thread_id, page_seq).
 
     Rows saved twice for one page are copies, so any one stands for the
-    page; the dedup shuffles the compact decoded row, not the body.
+    page; the dedup shuffles the compact decoded row, not the body. Without
+    ``texts`` the content of every reply is null.
     """
-    return decode_pages(captures).dropDuplicates(PAGE_KEYS)
+    pages = decode_pages(captures)
+    if not texts:
+        pages = pages.withColumn("replies", F.transform("replies", lambda r: F.struct(
+            r["rpid"].alias("rpid"), F.lit(None).cast("string").alias("content"))))
+    return pages.dropDuplicates(PAGE_KEYS)
 
 
 def page_status(pages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.config import STALL_LIMIT
-from murmur.operators.payloads import PAGE_KEYS, distinct_pages, valid_replies
+from murmur.operators.payloads import PAGE_KEYS, decode_pages, valid_replies
 from murmur.operators.sequence import ordered_runs, running_scan
 
 REPLY_KEYS = ["thread_id", "rpid"]
@@ -57,15 +57,19 @@ def number_replies(firsts: DataFrame) -> DataFrame:
 
 
 def ingest_replies(pages: DataFrame) -> DataFrame:
-    """Decoded distinct pages to the numbered comment table:
+    """Decoded pages to the numbered comment table:
     thread_id, num, rpid, content."""
     numbered = number_replies(first_occurrences(valid_replies(pages)))
     return numbered.select("thread_id", "num", "rpid", "content")
 
 
 def ingest_comments(captures: DataFrame) -> DataFrame:
-    """Captures to the numbered comment table: thread_id, num, rpid, content."""
-    return ingest_replies(distinct_pages(captures))
+    """Captures to the numbered comment table: thread_id, num, rpid, content.
+
+    A page saved twice doesn't change a reply's first arrival, so copies of
+    pages are not removed first and texts are shuffled once.
+    """
+    return ingest_replies(decode_pages(captures))
 
 
 def page_new_counts(pages: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.config import STALL_LIMIT
@@ -10,8 +14,8 @@ from murmur.functions.payload import STATUS_OK
 from murmur.functions.text import WHITESPACE
 from murmur.operators import payloads as PL
 from murmur.operators import replies as RP
-from murmur.plans.store import persist
-from murmur.session import new_folder
+from murmur.plans.store import persist, save_table
+from murmur.session import work_root
 from murmur.sources.tables import read_table
 
 
@@ -25,17 +29,15 @@ def _pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def staged_pages(spark: SparkSession, captures: DataFrame) -> DataFrame:
-    """Decode the pages once and write the compact page table.
+    """Decode the pages once and write a page table without reply texts.
 
     Jobs whose plans branch over the pages (a page list next to first
     arrivals, running totals joined back to their rows) would otherwise
     parse every body once per branch, because the optimizer prunes each
-    branch differently and the branches no longer share a shuffle. Reading
-    the written table instead parses each body once and restarts failed
-    tasks from the table. Numbering alone needs no staging: its branches
-    start after the first-arrival aggregation, whose shuffle they share.
+    branch differently and the branches no longer share a shuffle. These
+    jobs count reply ids only, so texts are neither shuffled nor written.
     """
-    return persist(spark, PL.distinct_pages(captures), "decoded_pages")
+    return persist(spark, PL.distinct_pages(captures, texts=False), "decoded_pages")
 
 
 def decode_payloads(spark: SparkSession, base: str) -> DataFrame:
@@ -100,12 +102,12 @@ def capture_quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 def edited_replies(spark: SparkSession, base: str) -> DataFrame:
     """Reply ids whose text changed between saved pages."""
-    return RP.edited_replies(PL.valid_replies(_pages(spark, base)))
+    return RP.edited_replies(PL.valid_replies(PL.decode_pages(_captures(spark, base))))
 
 
 def unseen_replies(spark: SparkSession, base: str) -> DataFrame:
     """Valid captured replies whose id has not been collected yet."""
-    firsts = RP.first_occurrences(PL.valid_replies(_pages(spark, base)))
+    firsts = RP.first_occurrences(PL.valid_replies(PL.decode_pages(_captures(spark, base))))
     collected = read_table(spark, base, "collected_replies")
     return RP.unseen_replies(firsts, collected).select("thread_id", "rpid", "page_seq", "pos", "content")
 
@@ -116,41 +118,73 @@ def ingest_comments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def replace_thread_comments(spark: SparkSession, base: str) -> DataFrame:
-    """Write a new version of the comment table with re-crawled threads replaced."""
-    existing = read_table(spark, base, "raw_comments")
-    return persist(spark, RP.replace_threads(existing, _captures(spark, base)), "comments")
+    """The comment table with re-crawled threads replaced.
+
+    Only the re-crawled threads are written: their new rows, and the list of
+    threads whose stored rows no longer count. Other threads' stored files
+    stay as they are, and reading combines the two.
+    """
+    captures = _captures(spark, base)
+    crawled = persist(spark, captures.select("thread_id").distinct(), "replaced_threads")
+    fresh = persist(spark, RP.ingest_comments(captures), "replaced_comments")
+    return RP.replace_threads(read_table(spark, base, "raw_comments"), crawled, fresh)
+
+
+def _load_id(captures: DataFrame) -> str:
+    """A name for the set of saved pages; it reads the page keys only."""
+    keys = F.xxhash64("thread_id", "page_seq", "captured_at").cast("decimal(20,0)")
+    pages = captures.agg(F.count(F.lit(1)).alias("n"), F.sum(keys).alias("keys")).first()
+    return f"{pages['n']}_{pages['keys'] or 0}"
 
 
 def append_new_replies(spark: SparkSession, captures: DataFrame, collected: DataFrame,
-                       table: str) -> DataFrame:
+                       table: str, load_id: str | None = None) -> DataFrame:
     """Append replies not yet collected to the folder ``table``; return them.
 
-    ``collected`` holds the rows loaded before this table existed; rows
-    already appended to ``table`` count as collected too, so running again
-    after a stop appends nothing twice. The Parquet commit makes each append
-    all or nothing.
+    ``collected`` holds the rows loaded before this table existed; rows that
+    other loads appended to ``table`` count as collected too. A load is named
+    by ``load_id``, by default after the pages it covers, and takes effect
+    with its line in the table's list of loads. Running a finished load again
+    returns its rows and appends nothing; a load that stopped half-way has no
+    line, so its files never count and it starts anew. One load may run at a time.
     """
+    load_id = load_id or _load_id(captures)
+    columns = "thread_id string, num long, rpid string, content string, page_seq long, collected_at timestamp"
+    result = ["thread_id", "num", "rpid", "content", "page_seq"]
+    rows_in = lambda paths: spark.read.schema(columns).parquet(*paths)
+    # One short line for each finished load.
+    loads = {r["load_id"]: r["path"] for r in _finished_loads(spark, f"{table}/loads")}
+    if load_id in loads:
+        return rows_in([loads[load_id]]).select(result)
     known = collected.select("thread_id", "rpid", "num")
+    if loads:
+        known = known.unionByName(rows_in(loads.values()).select("thread_id", "rpid", "num"))
+    firsts = RP.first_occurrences(PL.valid_replies(PL.decode_pages(captures)))
+    rows = RP.append_numbered(RP.unseen_replies(firsts, known), known).select(
+        *result, F.current_timestamp().alias("collected_at"))
+    path = save_table(rows, f"{table}/rows/{uuid.uuid4().hex}")
+    save_table(spark.createDataFrame([(load_id, path)], "load_id string, path string").coalesce(1),
+               f"{table}/loads", "append")
+    return rows_in([path]).select(result)
+
+
+def _finished_loads(spark: SparkSession, path: str) -> list[Row]:
     try:
-        appended = spark.read.parquet(table).select("thread_id", "rpid", "num")
-        known = known.unionByName(appended)
-    except Exception as err:  # a table without appends yet has no files
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        return spark.read.schema("load_id string, path string").parquet(path).collect()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
-    firsts = RP.first_occurrences(PL.valid_replies(PL.distinct_pages(captures)))
-    new = RP.unseen_replies(firsts, known)
-    rows = RP.append_numbered(new, known).select(
-        "thread_id", "num", "rpid", "content", "page_seq",
-        F.current_timestamp().alias("collected_at"))
-    batch = f"{table}/batch={new_folder(spark, 'batch').rsplit('/', 1)[1]}"
-    rows.write.mode("errorifexists").parquet(batch)
-    return spark.read.parquet(batch).select("thread_id", "num", "rpid", "content", "page_seq")
+        return []
 
 
 def ingest_new_replies(spark: SparkSession, base: str) -> DataFrame:
     """Append replies missing from collected_replies, numbered after each
-    thread's highest number; returns the appended rows."""
-    table = new_folder(spark, "collected_appends")
+    thread's highest number; returns the appended rows.
+
+    The appended rows of a folder of tables are kept in one place under the
+    shared folder, so a second run over the same pages appends nothing.
+    """
+    table = f"{work_root(spark)}/murmur/collected_appends/{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:32]}"
     return append_new_replies(spark, _captures(spark, base),
                               read_table(spark, base, "collected_replies"), table)
 

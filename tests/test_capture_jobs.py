@@ -121,3 +121,40 @@ def test_unseen_and_new_replies(spark):
     assert all((r.thread_id, r.rpid) not in collected for r in unseen)
     appended = CP.ingest_new_replies(spark, base)
     assert {(r.thread_id, r.rpid) for r in appended.collect()} == {(r.thread_id, r.rpid) for r in unseen}
+
+
+def test_second_load_appends_nothing_twice(spark, built, tmp_path):
+    rows, df = built
+    collected = spark.createDataFrame([("t1", "11", 7)], "thread_id string, rpid string, num long")
+    table = str(tmp_path / "appends")
+    early = df.where("page_seq <= 2")
+    first = rows_of(CP.append_new_replies(spark, early, collected, table))
+    assert {(r[0], r[2]): r[1] for r in first} == {("t1", "12"): 8, ("t1", "13"): 9, ("t2", "11"): 1}
+    assert rows_of(CP.append_new_replies(spark, early, collected, table)) == first
+    # Files of a load that stopped before it was listed don't count.
+    df.limit(1).selectExpr("thread_id", "99L AS num", "'14' AS rpid").write.parquet(f"{table}/rows/stopped")
+    later = rows_of(CP.append_new_replies(spark, df, collected, table))
+    assert ("t1", 10, "14", "ÿ is a letter here", 3) in later
+    ids = [(r[0], r[2]) for r in [*first.elements(), *later.elements()]]
+    expected = {(r[0], r[2]) for r in ref.ingest_comments(rows)} - {("t1", "11")}
+    assert len(ids) == len(set(ids)) and set(ids) == expected
+
+
+def test_recrawl_leaves_stored_files_alone(spark, tmp_path):
+    made = [("t1", 1, T0, ok_page([reply(5, "new")])), ("t3", 1, T0, None)]
+    spark.createDataFrame(made, CAPTURES).write.parquet(str(tmp_path / "captures.parquet"))
+    stored = [("t1", 1, "4", "old"), ("t2", 1, "6", None), ("t2", 1, "6", None), ("t3", 1, "7", "gone")]
+    spark.createDataFrame(stored, "thread_id string, num long, rpid string, content string").write.parquet(
+        str(tmp_path / "raw_comments.parquet"))
+    files = lambda: {f: (f.stat().st_mtime_ns, f.stat().st_size) for f in (tmp_path / "raw_comments.parquet").iterdir()}
+    before = files()
+    got = rows_of(CP.replace_thread_comments(spark, str(tmp_path)))
+    assert got == rows_of_list([("t1", 1, "5", "new"), ("t2", 1, "6", None), ("t2", 1, "6", None)])
+    assert files() == before
+
+
+def test_ingest_shuffles_texts_once(spark, built):
+    plan = RP.first_occurrences(PL.valid_replies(PL.decode_pages(built[1])))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    pages = CP.staged_pages(spark, built[1])
+    assert pages.selectExpr("explode(replies.content) AS text").where("text IS NOT NULL").isEmpty()
