@@ -109,10 +109,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     def suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for doc, text in zip(frame["doc_id"], frame["text"]):
-                places, start, after = kept_suffixes(word_hashes(text), min_words)
-                if len(places):
-                    yield pd.DataFrame({"start": start.view(np.int64), "after": after.view(np.int64), "doc_id": doc, "place": places})
+            # One frame for a whole batch: a frame for each document costs more than finding its suffixes.
+            kept = [kept_suffixes(word_hashes(text), min_words) for text in frame["text"]]
+            if kept:
+                places, start, after = (np.concatenate(column) for column in zip(*kept))
+                docs_of = np.repeat(frame["doc_id"].to_numpy(), [len(own[0]) for own in kept])
+                yield pd.DataFrame({"start": start.view(np.int64), "after": after.view(np.int64), "doc_id": docs_of, "place": places})
 
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     # Written first, because sorting over the cluster reads its input twice.
