@@ -12,6 +12,9 @@ NEUTRAL_THRESHOLD = 0.94
 # Region text meaning "unknown".
 UNKNOWN_REGION = "未知"
 
+# Label that may stand before the region of a reply.
+REGION_LABEL = "IP属地："
+
 # A region needs this many clean comments to enter the regional report.
 MIN_REGION_COMMENTS = 50
 

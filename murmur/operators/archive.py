@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.config import ARCHIVE_TIME_FORMAT, LABELS
@@ -174,6 +174,22 @@ def daily_sentiment_counts(clean: DataFrame, by: Sequence[str] = ()) -> DataFram
             .groupBy(*by, "comment_date", "sentiment").agg(F.count(F.lit(1)).alias("n")))
 
 
+def turning_points(clean: DataFrame) -> DataFrame:
+    """Days on which a thread turns from mainly positive to mainly negative or back.
+
+    ``balance`` is the day's Positive minus Negative clean rows. Days without
+    rows or with a balance of 0 are passed over. The window ranks one row per
+    thread and calendar day.
+    """
+    signed = F.when(F.col("sentiment") == "Positive", 1).when(F.col("sentiment") == "Negative", -1).otherwise(0)
+    days = (clean.where(F.col("comment_date").isNotNull()).groupBy("thread_id", "comment_date")
+            .agg(F.sum(signed).cast("long").alias("balance")).where(F.col("balance") != 0))
+    order = Window.partitionBy("thread_id").orderBy("comment_date")
+    return (days.withColumn("previous_date", F.lag("comment_date").over(order))
+            .withColumn("previous_balance", F.lag("balance").over(order))
+            .where(F.signum("balance") != F.signum("previous_balance")))
+
+
 def raw_label_counts(archive: DataFrame, labels=LABELS) -> DataFrame:
     """Row count per stored label text, null included, with a validity flag."""
     return (archive.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))

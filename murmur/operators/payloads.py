@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from murmur.config import REGION_LABEL, UNKNOWN_REGION
 from murmur.functions import payload as P
+from murmur.schemas import POSTED_REPLY
 
 PAGE_KEYS = ["thread_id", "page_seq"]
 
@@ -106,3 +108,46 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
               .when(F.col("n_valid") == 0, F.lit("no_valid_id")))
     return (st.select(*PAGE_KEYS, "captured_at", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def posted_replies(captures: DataFrame) -> DataFrame:
+    """Valid replies of ok pages with ``create_time`` and ``ip_location``.
+
+    ``create_time`` is the posting time as text in UTC, null if unknown;
+    ``ip_location`` is the region without its label, or the unknown marker.
+    """
+    P.allow_repeated_keys(captures.sparkSession)
+    pages = P.with_payload(captures, "body").where(F.col("status") == P.STATUS_OK)
+    replies = F.try_variant_get("payload", "$.data.replies", POSTED_REPLY)
+    rows = pages.select(*PAGE_KEYS, F.posexplode(replies).alias("pos", "r")).where(P.valid_rpid(F.col("r.rpid")))
+    posted = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, try_cast(r.ctime AS bigint))")
+    region = F.regexp_replace("r.reply_control.location", f"^{REGION_LABEL}", "")
+    return rows.select(
+        *PAGE_KEYS, "pos", "r.rpid", F.coalesce("r.content.message", F.lit("")).alias("content"),
+        posted.cast("string").alias("create_time"),
+        F.coalesce(F.nullif(region, F.lit("")), F.lit(UNKNOWN_REGION)).alias("ip_location"))
+
+
+def reply_level(parents: DataFrame) -> DataFrame:
+    """The replies one level below ``parents``, one row per list element.
+
+    ``parents`` has the page keys, ``path`` (positions from the top list down),
+    ``rpid`` and ``replies``, an array of VARIANT; the result has the same
+    columns plus ``parent_rpid`` and ``content``. Sorting a page by ``path``
+    gives reading order, a reply before those nested in it.
+    """
+    each = parents.select(*PAGE_KEYS, "path", F.when(P.valid_rpid(F.col("rpid")), F.col("rpid")).alias("parent_rpid"),
+                          F.posexplode("replies").alias("pos", "r"))
+    return each.select(
+        *PAGE_KEYS, F.concat("path", F.array("pos")).alias("path"), "parent_rpid",
+        F.try_variant_get("r", "$.rpid", "string").alias("rpid"),
+        F.coalesce(F.try_variant_get("r", "$.content.message", "string"), F.lit("")).alias("content"),
+        F.try_variant_get("r", "$.replies", "array<variant>").alias("replies"))
+
+
+def top_lists(captures: DataFrame) -> DataFrame:
+    """The first-level reply list of each ok page, as ``parents`` of ``reply_level``."""
+    P.allow_repeated_keys(captures.sparkSession)
+    pages = P.with_payload(captures, "body").where(F.col("status") == P.STATUS_OK)
+    return pages.select(*PAGE_KEYS, F.array().cast("array<int>").alias("path"), F.lit(None).cast("string").alias("rpid"),
+                        F.try_variant_get("payload", "$.data.replies", "array<variant>").alias("replies"))

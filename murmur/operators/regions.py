@@ -37,9 +37,13 @@ def region_sentiment_pivot(clean: DataFrame, by: Sequence[str] = ()) -> DataFram
     Conditional counts in one hash aggregation; map-side partial
     aggregation keeps a large region from loading one task.
     """
+    return label_columns(clean, [*by, "ip_location"])
+
+
+def label_columns(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Clean rows per label, one column each, and their total; one row even for an empty table without groups."""
     aggs = [F.count_if(F.col("sentiment") == lab).cast("long").alias(name) for name, lab in PIVOT_LABELS]
-    piv = clean.groupBy(*by, "ip_location").agg(*aggs)
-    return piv.withColumn("total", (F.col("positive") + F.col("neutral") + F.col("negative")).cast("long"))
+    return clean.groupBy(*by).agg(*aggs).withColumn("total", (F.col("positive") + F.col("neutral") + F.col("negative")).cast("long"))
 
 
 def eligible_regions(clean: DataFrame, min_comments: int = MIN_REGION_COMMENTS) -> DataFrame:

@@ -117,7 +117,10 @@ def _model(key: str, loader: Callable[..., Predictor], max_length: int) -> Predi
 
 
 def model_udf(loader: Callable[..., Predictor], batch_size: int = INFERENCE_BATCH, max_length: int = MAX_MODEL_TOKENS):
-    """Iterator pandas UDF: text -> struct<label string, score double>.
+    """Iterator pandas UDF: text -> struct<label string, score double, tokens bigint>.
+
+    ``tokens`` is the length of the whole text in model tokens, if the model
+    returns that as a third list.
 
     Arrow carries whole record batches to the worker; the model sees slices
     of ``batch_size`` texts. A worker keeps one model. It is known by the
@@ -126,18 +129,19 @@ def model_udf(loader: Callable[..., Predictor], batch_size: int = INFERENCE_BATC
     """
     key = hashlib.sha256(cloudpickle.dumps((loader, max_length))).hexdigest()
 
-    @F.pandas_udf("label string, score double")
+    @F.pandas_udf("label string, score double, tokens long")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            labels, probs = [], []
+            labels, probs, tokens = [], [], []
             if len(texts):
                 predict = _model(key, loader, max_length)
                 values = texts.tolist()
                 for i in range(0, len(values), batch_size):
-                    lab, pr = predict(values[i:i + batch_size])
+                    lab, pr, *counts = predict(values[i:i + batch_size])
                     labels.extend(lab)
                     probs.extend(float(p) for p in pr)
-            yield pd.DataFrame({"label": labels, "score": probs})
+                    tokens.extend(counts[0] if counts else [None] * len(lab))
+            yield pd.DataFrame({"label": labels, "score": probs, "tokens": pd.Series(tokens, dtype="Int64")})
 
     return score
 
@@ -173,6 +177,23 @@ def score_sentiment(comments: DataFrame, loader: Callable[[], Predictor] | None
             .drop("_m"))
 
 
+def compare_labels(scored: DataFrame, loader: Callable[..., Predictor], threshold: float = NEUTRAL_THRESHOLD,
+                   max_length: int = MAX_MODEL_TOKENS) -> DataFrame:
+    """Cross-tabulate stored labels with those of a candidate model.
+
+    One row per pair of ``old_sentiment`` (null is a group) and
+    ``new_sentiment``: its rows ``n``, the texts ``n_cut`` longer than
+    ``max_length`` model tokens, and ``tokens_seen``, the tokens that the model
+    read. The model must return token counts as a third list. Blank texts are left out.
+    """
+    ship_package(scored.sparkSession)
+    texts = clean_comment_text(scored.select("content", F.col("sentiment").alias("old_sentiment")))
+    new = texts.withColumn("m", model_udf(loader, max_length=max_length)("content"))
+    return (new.groupBy("old_sentiment", neutralize(F.col("m.label"), F.col("m.score"), threshold).alias("new_sentiment"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("m.tokens") > max_length).alias("n_cut"),
+                 F.sum(F.least(F.col("m.tokens"), F.lit(max_length))).cast("long").alias("tokens_seen")))
+
+
 def analyze_comments(comments: DataFrame, loader: Callable[[], Predictor] | None = None,
                      threshold: float = NEUTRAL_THRESHOLD) -> DataFrame:
     """The analysis run over collected comments: normalise, drop blank text,

@@ -95,3 +95,24 @@ def ordered_runs(df: DataFrame, keys: Sequence[str], order: str, value: str, fla
             .withColumn("running_total", (F.col("_os") + F.col("_ls")).cast("long"))
             .withColumn("last_flagged", F.coalesce(F.col("_on") + F.col("_lf"), F.col("_of")).cast("long"))
             .drop(blk, "_flag", "_li", "_ls", "_lf", "_on", "_os", "_of"))
+
+
+def row_positions(df: DataFrame, keys: Sequence[str], order: str, out: str = "position", total: str = "n",
+                  block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Add each row's 1-based position per ``keys`` and the number of rows of its group.
+
+    Rows with equal ``order``, an integer column without nulls, take
+    neighbouring positions in any order. They are ranked inside blocks of
+    ``order``, whose sizes are carried forward, so a large group never sits in
+    one task.
+    """
+    keys, blk = list(keys), "_blk"
+    df = df.withColumn(blk, F.expr(f"`{order}` div {int(block_size)}"))
+    sizes = df.groupBy(*keys, blk).agg(F.count(F.lit(1)).alias("_size"))
+    group = Window.partitionBy(*keys)
+    before = group.orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, blk, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"),
+                           F.sum("_size").over(group).alias(total))
+    ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys, blk).orderBy(order)))
+    return (ranked.join(offsets, keys + [blk]).withColumn(out, F.col("_before") + F.col("_rank"))
+            .drop(blk, "_rank", "_before"))

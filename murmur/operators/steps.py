@@ -33,9 +33,15 @@ def map_fields(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename source columns to the role names the reports use.
 
     ``mapping`` maps a role (content, sentiment, sentiment_score,
-    create_time, ip_location) to the column that holds it.
+    create_time, ip_location) to the column that holds it. A column that does
+    not exist is an error. Other columns stay, unless they carry a role's name.
     """
-    return df.withColumnsRenamed({src: role for role, src in mapping.items() if src != role})
+    unknown = [src for src in mapping.values() if src not in df.columns]
+    if unknown:
+        raise ValueError(f"no such columns: {unknown}; the table has {df.columns}")
+    roles = {src: role for role, src in mapping.items()}
+    column = lambda c: F.col("`" + c.replace("`", "``") + "`")
+    return df.select(*[column(c).alias(roles.get(c, c)) for c in df.columns if c in roles or c not in mapping])
 
 
 def filter_ok_payloads(pages: DataFrame) -> DataFrame:

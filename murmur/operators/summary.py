@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from murmur.config import TIMELINE_SEGMENTS, TOP_KEYWORDS
 from murmur.operators.keywords import top_keywords
+from murmur.operators.sequence import row_positions
 
 SHARE_LABELS = (("pos", "Positive"), ("neu", "Neutral"), ("neg", "Negative"))
 
@@ -47,6 +48,24 @@ def timeline(n: Column, segments: int = TIMELINE_SEGMENTS) -> Column:
     return F.array_repeat(size.cast("long"), count).cast("array<bigint>")
 
 
+def label_timeline(scored: DataFrame, segments: int = TIMELINE_SEGMENTS) -> DataFrame:
+    """Label counts of each thread's timeline segments, in order of ``num``.
+
+    Segments are those of ``timeline``: up to ``segments`` runs of
+    ``max(1, n div segments)`` rows; rows left over after them are not counted.
+    ``total`` also counts rows without one of the three labels.
+    """
+    placed = row_positions(scored.select("thread_id", "num", "sentiment"), ["thread_id"], "num")
+    size = F.greatest(F.lit(1), F.floor(F.col("n") / F.lit(segments)))
+    segment = (F.floor((F.col("position") - 1) / size) + 1).cast("int")
+    counts = [F.count_if(F.col("sentiment") == label).cast("long").alias(label.lower())
+              for _, label in SHARE_LABELS]
+    return (placed.withColumn("segment", segment).where(F.col("segment") <= segments)
+            .groupBy("thread_id", "segment")
+            .agg(*counts, F.count(F.lit(1)).cast("long").alias("total"))
+            .select("thread_id", "segment", "positive", "neutral", "negative", "total"))
+
+
 def summary(scored: DataFrame, k: int = TOP_KEYWORDS, by: Sequence[str] = (),
             text_col: str = "content") -> DataFrame:
     """Shares, timeline and top-``k`` keywords, one row per group.

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from murmur.operators import archive as A
+from murmur.operators import regions as R
+from murmur.operators.steps import map_fields
 from murmur.functions.text import WHITESPACE
 from murmur.plans.store import persist
 from murmur.sources.tables import read_table
 
+_LOG = logging.getLogger(__name__)
+
 
 def _archive(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "scored_archive")
@@ -52,6 +60,30 @@ def thread_daily_sentiment(spark: SparkSession, base: str) -> DataFrame:
     return A.daily_sentiment_counts(A.clean_archive(_archive(spark, base)), by=["thread_id"])
 
 
+def thread_turning_points(spark: SparkSession, base: str) -> DataFrame:
+    """Days on which a thread's mood turns from mainly positive to mainly negative or back."""
+    return A.turning_points(A.clean_archive(_archive(spark, base)))
+
+
+def mapped_archive_reports(archive: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """The distribution and the regional report of an archive whose columns carry other names.
+
+    ``mapping`` names the columns that hold text, sentiment, score, time and
+    region; a column that does not exist is an error. Missing values of these
+    columns are logged first, one line for each. The row of report
+    ``distribution`` has no region.
+    """
+    roles = dict(zip(("text", "sentiment", "score", "time", "region"), A.CORE_FIELDS))
+    mapped = map_fields(archive, {roles[role]: column for role, column in mapping.items()}).select(*A.CORE_FIELDS)
+    for row in A.missing_profile(mapped).collect():
+        _LOG.warning("%s: %d present, %d missing (%.2f%%)", *row)
+    whole = R.label_columns(A.clean_archive(mapped.withColumn("thread_id", F.lit(None).cast("string"))))
+    regional = R.region_report(mapped).withColumnRenamed("ip_location", "region")
+    columns = ["report", "region", "positive", "neutral", "negative", "total"]
+    return (whole.withColumns({"report": F.lit("distribution"), "region": F.lit(None).cast("string")}).select(columns)
+            .unionByName(regional.withColumn("report", F.lit("region")).select(columns)))
+
+
 def archive_label_counts(spark: SparkSession, base: str) -> DataFrame:
     """Row count of every stored label text, dirty and null ones included."""
     return A.raw_label_counts(_archive(spark, base))
@@ -158,3 +190,14 @@ FROM (SELECT 'content' AS field, m1 AS m, rows FROM t UNION ALL SELECT 'sentimen
       UNION ALL SELECT 'sentiment_score', m3, rows FROM t UNION ALL SELECT 'create_time', m4, rows FROM t
       UNION ALL SELECT 'ip_location', m5, rows FROM t)
 """
+
+THREAD_TURNING_POINTS_SQL = _DIST_CLEAN + """
+, days AS (
+  SELECT thread_id, comment_date,
+         CAST(count_if(sentiment = 'Positive') - count_if(sentiment = 'Negative') AS BIGINT) AS balance
+  FROM typed WHERE comment_date IS NOT NULL GROUP BY ALL),
+turns AS (
+  SELECT *, lag(comment_date) OVER w AS previous_date, lag(balance) OVER w AS previous_balance
+  FROM days WHERE balance <> 0 WINDOW w AS (PARTITION BY thread_id ORDER BY comment_date))
+SELECT * FROM turns WHERE sign(balance) <> sign(previous_balance)
+"""

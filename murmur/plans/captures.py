@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.config import STALL_LIMIT
-from murmur.functions.payload import STATUS_OK
+from murmur.functions.payload import STATUS_OK, valid_rpid
 from murmur.functions.text import WHITESPACE
 from murmur.operators import payloads as PL
 from murmur.operators import replies as RP
+from murmur.operators import scoring as SC
 from murmur.plans.store import persist, save_table
 from murmur.session import work_root
 from murmur.sources.tables import read_table
@@ -117,6 +119,35 @@ def ingest_comments(spark: SparkSession, base: str) -> DataFrame:
     return persist(spark, RP.ingest_comments(_captures(spark, base)), "comments")
 
 
+def build_scored_archive(spark: SparkSession, base: str, loader=None) -> DataFrame:
+    """Write the archive that the offline reports read: scored first arrivals with posting time and region."""
+    row = F.min(F.struct("page_seq", "pos", "content", "create_time", "ip_location")).alias("f")
+    firsts = (PL.posted_replies(_captures(spark, base)).groupBy(*RP.REPLY_KEYS).agg(row)
+              .select(*RP.REPLY_KEYS, "f.content", "f.create_time", "f.ip_location"))
+    return persist(spark, SC.score_sentiment(firsts, loader).select(
+        "thread_id", "rpid", "content", "sentiment", "sentiment_score", "create_time", "ip_location"), "scored_archive")
+
+
+def collect_discussions(spark: SparkSession, base: str) -> DataFrame:
+    """Write replies of all levels, each once at its first occurrence, with the reply it answers.
+
+    Each level is written and read again, so bodies are parsed once and the
+    next level starts from the lists nested in this one. There are as many
+    passes as levels in the deepest discussion.
+    """
+    levels, parents = [], PL.top_lists(_captures(spark, base))
+    while True:
+        level = persist(spark, PL.reply_level(parents), "reply_level")
+        levels.append(level.drop("replies"))
+        parents = level.where(F.size("replies") > 0)
+        if parents.isEmpty():
+            break
+    replies = reduce(DataFrame.unionByName, levels).where(valid_rpid(F.col("rpid")))
+    firsts = replies.groupBy(*RP.REPLY_KEYS).agg(F.min(F.struct("page_seq", "path", "parent_rpid", "content")).alias("f"))
+    return persist(spark, firsts.select(*RP.REPLY_KEYS, "f.parent_rpid", (F.size("f.path") - 1).alias("level"),
+                                        "f.content"), "discussions")
+
+
 def replace_thread_comments(spark: SparkSession, base: str) -> DataFrame:
     """The comment table with re-crawled threads replaced.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.config import NEUTRAL_THRESHOLD, TOP_KEYWORDS
+from murmur.config import MAX_MODEL_TOKENS, NEUTRAL_THRESHOLD, TOP_KEYWORDS
 from murmur.functions.scores import neutralize
 from murmur.functions.text import DELIMITER_PATTERN, WHITESPACE, normalize_text
 from murmur.operators import approx as AP
@@ -98,6 +98,16 @@ def thread_summary(spark: SparkSession, base: str) -> DataFrame:
     return SU.summary(_scored(spark, base), TOP_KEYWORDS, by=["thread_id"])
 
 
+def thread_label_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """How labels shift along each thread: label counts per timeline segment."""
+    return SU.label_timeline(_scored(spark, base))
+
+
+def model_swap_report(spark: SparkSession, base: str, loader, max_length: int = MAX_MODEL_TOKENS) -> DataFrame:
+    """Stored labels against those of a candidate model, before it replaces the old one."""
+    return SC.compare_labels(_scored(spark, base), loader, max_length=max_length)
+
+
 def label_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows per non-null label of scored comments."""
     return SU.label_counts(_scored(spark, base))
@@ -268,3 +278,15 @@ SELECT token, CAST(n AS BIGINT) AS n, first[1] AS first_thread_id, first[2] AS f
        CAST(first[3] AS INTEGER) AS first_pos
 FROM stats
 """
+
+THREAD_LABEL_TIMELINE_SQL = """
+WITH placed AS (
+  SELECT thread_id, sentiment, row_number() OVER (PARTITION BY thread_id ORDER BY num) AS r,
+         greatest(1, count(*) OVER (PARTITION BY thread_id) // 6) AS size
+  FROM scored_comments)
+SELECT thread_id, CAST((r - 1) // size + 1 AS INTEGER) AS segment,
+       CAST(count_if(sentiment = 'Positive') AS BIGINT) AS positive,
+       CAST(count_if(sentiment = 'Neutral') AS BIGINT) AS neutral,
+       CAST(count_if(sentiment = 'Negative') AS BIGINT) AS negative, CAST(count(*) AS BIGINT) AS total
+FROM placed WHERE (r - 1) // size < 6 GROUP BY thread_id, (r - 1) // size
+"""

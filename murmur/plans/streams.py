@@ -35,6 +35,14 @@ def stream_ingest_replies(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema("thread_id string, rpid string, content string").parquet(sink)
 
 
+def stream_score_replies(spark: SparkSession, base: str, loader=None) -> DataFrame:
+    """Each non-blank valid reply of the captures once, scored as it arrives."""
+    sink, ckpt = _folders(spark, "scored_replies")
+    _run(SI.start_reply_scoring(SI.read_capture_stream(spark, table_path(base, "captures")), sink, ckpt, loader))
+    return spark.read.schema("thread_id string, rpid string, content string, sentiment string, "
+                             "sentiment_score double").parquet(sink)
+
+
 def stream_ingest_watermarked(spark: SparkSession, base: str, watermark: str = "2 days") -> DataFrame:
     """Reply ingest that looks for copies within ``watermark`` of capture time and keeps late new replies."""
     sink, ckpt = _folders(spark, "replies_watermarked")

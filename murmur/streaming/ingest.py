@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from murmur.config import STALL_LIMIT
 from murmur.operators.payloads import decode_pages, valid_replies
+from murmur.operators.scoring import clean_comment_text, score_sentiment
 from murmur.schemas import CAPTURES
 from murmur.sources.tables import stream_table
 from murmur.streaming.sinks import BATCH_COL, last_batch, read_batches, write_batch
@@ -73,6 +74,22 @@ def start_reply_ingest(captures: DataFrame, sink: str, checkpoint: str,
     return writer.start(sink)
 
 
+def start_reply_scoring(captures: DataFrame, sink: str, checkpoint: str, loader=None,
+                        available_now: bool = True) -> StreamingQuery:
+    """Append each new reply to ``sink`` with its label and score.
+
+    Blank replies are left out and known ids dropped before the model runs, so
+    no reply is scored again by a later micro-batch.
+    """
+    use_rocksdb_state(captures.sparkSession)
+    fresh = clean_comment_text(reply_stream(captures)).dropDuplicates(REPLY_KEYS)
+    rows = score_sentiment(fresh, loader).select(*REPLY_KEYS, "content", "sentiment", "sentiment_score")
+    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(sink)
+
+
 INGESTED_SCHEMA = "thread_id string, rpid string, content string, page_seq long, pos int, captured_at timestamp, batch_id long"
 
 

@@ -27,6 +27,8 @@ CASES = [
     (regions.region_sentiment_pivot, regions.REGION_SENTIMENT_PIVOT_SQL),
     (regions.region_stack_offsets, regions.REGION_STACK_OFFSETS_SQL),
     (regions.thread_region_report, regions.THREAD_REGION_REPORT_SQL),
+    (archive.thread_turning_points, archive.THREAD_TURNING_POINTS_SQL),
+    (comments.thread_label_timeline, comments.THREAD_LABEL_TIMELINE_SQL),
     (comments.count_comments, comments.COUNT_COMMENTS_SQL),
     (comments.thread_overview, comments.THREAD_OVERVIEW_SQL),
     (comments.clean_comment_text, comments.CLEAN_COMMENT_TEXT_SQL),
