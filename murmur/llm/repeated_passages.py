@@ -3,9 +3,10 @@
 Of all suffixes of all documents only those are kept that start at a position
 chosen by content: the run of words there has the smallest hash within its
 neighbourhood (a minimiser). Two documents that share a long passage choose the
-same positions in it. The kept suffixes are sorted over the whole cluster,
-neighbours in this order are compared, and every match is extended word by word
-to the left and right.
+same positions in it. Kept suffixes with equal surroundings are linked to the
+first of them. Where a run of words has several surroundings, the passages around
+it are hashed one by one, and each is linked to the first document that holds it.
+Every match is then extended word by word to the left and right.
 """
 
 from __future__ import annotations
@@ -15,8 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmur.llm.hashing import window_hashes, word_hashes
@@ -24,27 +24,36 @@ from murmur.plans.store import persist
 from murmur.session import ship_package
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_SURROUNDINGS = ["start", "before", "after"]
 
 
-def kept_suffixes(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions, and hashes of the first and the second ``min_words // 2`` words of the suffixes there.
+def kept_suffixes(words: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """Positions of the kept suffixes, and hashes of the run of words there, of the words before and of those after it.
 
-    Any passage of ``min_words`` words holds the whole first part of a kept
-    suffix. A suffix that begins like an earlier one of its document is left out.
+    A run has half of ``min_words``, so any passage of ``min_words`` words holds
+    a whole one, and lies within the run and as many words on both sides of it.
+    A suffix that begins like an earlier one of its document is left out.
     """
-    size = min_words // 2
-    starts = window_hashes(words, size)
-    if not len(starts):
-        return np.empty(0, np.int64), starts, starts
-    around = min(min_words - size + 1, len(starts))
-    views = np.lib.stride_tricks.sliding_window_view(starts, around)
+    size = (min_words + 1) // 2
+    if len(words) < min_words:
+        return (np.empty(0, np.int64), *[np.empty(0, np.uint64)] * 3)
+    edge = np.zeros(size, dtype=np.uint64)
+    runs = window_hashes(np.r_[edge, words, edge], size)
+    starts = runs[size:len(runs) - size]
+    views = np.lib.stride_tricks.sliding_window_view(starts, min_words - size + 1)
     places = np.unique(views.argmin(axis=1) + np.arange(len(views)))
     _, first = np.unique(starts[places], return_index=True)
     places = places[np.sort(first)]
-    after = np.zeros(len(places), dtype=np.uint64)
-    inside = places + size < len(starts)
-    after[inside] = starts[places[inside] + size]
-    return places, starts[places], after
+    return places, starts[places], runs[places], runs[places + 2 * size]
+
+
+def passages_around(words: np.ndarray, places: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of all passages of ``min_words`` words that hold the run of words at one of the places."""
+    size = (min_words + 1) // 2
+    hashes = window_hashes(words, min_words)
+    at = np.unique(np.asarray(places)[:, None] - np.arange(min_words - size + 1))
+    at = at[(at >= 0) & (at < len(hashes))]
+    return at, hashes[at]
 
 
 def extend(a: np.ndarray, b: np.ndarray, places: list[tuple[int, int]], min_words: int) -> list[tuple[int, int, int]]:
@@ -65,36 +74,6 @@ def extend(a: np.ndarray, b: np.ndarray, places: list[tuple[int, int]], min_word
     return out
 
 
-def _compare_neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pair each suffix with the head of its run of equal suffixes, and heads that begin alike with each other.
-
-    The first suffix and the last head of a partition are passed on, for the
-    match across its border.
-    """
-    part, head = TaskContext.get().partitionId(), None
-    columns = ["part", "start", "doc_a", "place_a", "doc_b", "place_b"]
-    for frame in frames:
-        if not len(frame):
-            continue
-        rows = frame[["start", "after", "doc_id", "place"]].to_numpy()
-        if head is None:
-            yield pd.DataFrame([(part, rows[0][0], None, None, rows[0][2], rows[0][3])], columns=columns).astype("Int64")
-            head = rows[0]
-        joined = np.vstack([head[None], rows])
-        new_run = np.r_[True, (joined[1:, :2] != joined[:-1, :2]).any(axis=1)]
-        heads = np.maximum.accumulate(np.where(new_run, np.arange(len(joined)), 0))
-        # The head of a run is compared with the head before it.
-        of = np.where(new_run, heads[np.maximum(np.arange(len(joined)) - 1, 0)], heads)[1:]
-        other = joined[of]
-        same = (other[:, 0] == rows[:, 0]) & (other[:, 2] != rows[:, 2])
-        if same.any():
-            yield pd.DataFrame({"part": part, "start": rows[same, 0], "doc_a": other[same, 2], "place_a": other[same, 3],
-                                "doc_b": rows[same, 2], "place_b": rows[same, 3]}).astype("Int64")
-        head = joined[heads[-1]]
-    if head is not None:
-        yield pd.DataFrame([(part, head[0], head[2], head[3], None, None)], columns=columns).astype("Int64")
-
-
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Passages of ``min_words`` words or more that a document shares with one of a smaller doc_id.
 
@@ -112,29 +91,33 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
             # One frame for a whole batch: a frame for each document costs more than finding its suffixes.
             kept = [kept_suffixes(word_hashes(text), min_words) for text in frame["text"]]
             if kept:
-                places, start, after = (np.concatenate(column) for column in zip(*kept))
+                places, *hashes = (np.concatenate(column) for column in zip(*kept))
                 docs_of = np.repeat(frame["doc_id"].to_numpy(), [len(own[0]) for own in kept])
-                yield pd.DataFrame({"start": start.view(np.int64), "after": after.view(np.int64), "doc_id": docs_of, "place": places})
+                yield pd.DataFrame(dict(zip(_SURROUNDINGS, (h.view(np.int64) for h in hashes))) | {"doc_id": docs_of, "place": places})
+
+    def passages(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for doc_id, text, places in zip(frame["doc_id"], frame["text"], frame["places"]):
+                at, hashes = passages_around(word_hashes(text), places, min_words)
+                yield pd.DataFrame({"passage": hashes.view(np.int64), "doc_id": doc_id, "place": at})
 
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    # Written first, because sorting over the cluster reads its input twice.
-    kept = persist(spark, texts.mapInPandas(suffixes, "start long, after long, doc_id long, place long"), "suffixes")
-    order = ["start", "after", "doc_id", "place"]
-    near = persist(spark, kept.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
-        _compare_neighbours, "part long, start long, doc_a long, place_a long, doc_b long, place_b long"), "neighbours")
-    inner = near.where("doc_a IS NOT NULL AND doc_b IS NOT NULL")
-    # Two rows for each partition of the sort, so one task can order them.
-    border = near.where("doc_a IS NULL OR doc_b IS NULL")
-    before = Window.orderBy("part", F.col("doc_a").isNotNull())
-    across = (border.select("part", F.lag("start").over(before).alias("last"), "start", F.lag("doc_a").over(before).alias("doc_a"),
-                            F.lag("place_a").over(before).alias("place_a"), "doc_b", "place_b")
-              .where("doc_b IS NOT NULL AND doc_a != doc_b AND last = start").drop("last"))
-    pairs = inner.select(across.columns).union(across)
-    swap = F.col("doc_a") > F.col("doc_b")
-    pick = lambda a, b: F.when(swap, F.col(b)).otherwise(F.col(a))
-    pairs = (pairs.select(pick("doc_a", "doc_b").alias("a"), pick("doc_b", "doc_a").alias("b"),
-                          F.struct(pick("place_a", "place_b").alias("i"), pick("place_b", "place_a").alias("j")).alias("p"))
-             .groupBy("a", "b").agg(F.collect_set("p").alias("places")))
+    kept = persist(spark, texts.mapInPandas(suffixes, "start long, before long, after long, doc_id long, place long"), "suffixes")
+    first = F.min(F.struct("doc_id", "place")).alias("first")
+    groups = kept.groupBy(*_SURROUNDINGS).agg(first, F.max("doc_id").alias("last"))
+    shared = (groups.groupBy("start").agg(F.count("*").alias("n"), F.min("first.doc_id").alias("low"), F.max("last").alias("high"))
+              .where("low < high").select("start", "n"))
+    groups = groups.join(shared, "start").where("n > 1 OR first.doc_id < last")
+    members = persist(spark, kept.join(groups, _SURROUNDINGS).select("doc_id", "place", "first", "n"), "shared-suffixes")
+    # The first document of a group stands for the others: what they share with a document outside, it shares too.
+    several = members.where("n > 1 AND doc_id = first.doc_id").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    around = persist(spark, texts.join(several, "doc_id").select("doc_id", "text", "places").mapInPandas(
+        passages, "passage long, doc_id long, place long"), "passages")
+    firsts = around.groupBy("passage").agg(first, F.max("doc_id").alias("last")).where("first.doc_id < last").drop("last")
+    links = members.select("doc_id", "place", "first").union(around.join(firsts, "passage").select("doc_id", "place", "first"))
+    pairs = (links.where("first.doc_id < doc_id")
+             .groupBy(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"))
+             .agg(F.collect_set(F.struct(F.col("first.place").alias("i"), F.col("place").alias("j"))).alias("places")))
     pairs = persist(spark, pairs, "suffix-pairs")
 
     def match(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

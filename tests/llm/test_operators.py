@@ -52,6 +52,13 @@ def test_repeated_passages_and_removal(spark):
     assert kept[1] == f"{words(1, 30)} {words(51, 20)}"
 
 
+def test_every_later_copy_of_a_short_passage(spark):
+    passage = words(5, 50)  # as long as a passage must be, with other words around it in every document
+    texts = [f"{words(2 * i + 100, 30)} {passage} {words(2 * i + 101, 30)}" for i in range(40)]
+    rows = repeated_passages.repeated_passages(docs(spark, texts)).collect()
+    assert {(r["doc_id"], r["start"], r["n_words"]) for r in rows} == {(i, 30, 50) for i in range(1, 40)}
+
+
 def test_leaks_with_other_values(spark):
     item = "Yesterday the farmer called Anna sold 12 bags of rye for 30 dollars and Anna went home with 12 coins in a box"
     changed = item.replace("Anna", "Peter").replace("12", "7").replace("30", "44")
