@@ -32,7 +32,6 @@ def kept_suffixes(words: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
 
     A run has half of ``min_words``, so any passage of ``min_words`` words holds
     a whole one, and lies within the run and as many words on both sides of it.
-    A suffix that begins like an earlier one of its document is left out.
     """
     size = (min_words + 1) // 2
     if len(words) < min_words:
@@ -42,8 +41,6 @@ def kept_suffixes(words: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
     starts = runs[size:len(runs) - size]
     views = np.lib.stride_tricks.sliding_window_view(starts, min_words - size + 1)
     places = np.unique(views.argmin(axis=1) + np.arange(len(views)))
-    _, first = np.unique(starts[places], return_index=True)
-    places = places[np.sort(first)]
     return places, starts[places], runs[places], runs[places + 2 * size]
 
 
@@ -57,11 +54,16 @@ def passages_around(words: np.ndarray, places: list[int], min_words: int) -> tup
 
 
 def extend(a: np.ndarray, b: np.ndarray, places: list[tuple[int, int]], min_words: int) -> list[tuple[int, int, int]]:
-    """Matches of at least ``min_words`` words around pairs of places: start in a, start in b, length."""
+    """Matches of at least ``min_words`` words around pairs of places: start in a, start in b, length.
+
+    A place in b is passed over if a match found before holds all around it, as in
+    texts that repeat one phrase over and over.
+    """
     found: dict[int, int] = {}
     out = []
-    for i, j in sorted(places):
-        if i < found.get(i - j, -1):
+    start = end = 0
+    for j, i in sorted((j, i) for i, j in places):
+        if i < found.get(i - j, -1) or start <= max(0, j - min_words) and min(len(b), j + 2 * min_words) <= end:
             continue
         back, on = min(i, j), min(len(a) - i, len(b) - j)
         before = np.flatnonzero(a[i - back:i] != b[j - back:j])
@@ -71,6 +73,8 @@ def extend(a: np.ndarray, b: np.ndarray, places: list[tuple[int, int]], min_word
         found[i - j] = i + right
         if left + right >= min_words:
             out.append((i - left, j - left, left + right))
+            if j + right > end:
+                start, end = j - left, j + right
     return out
 
 

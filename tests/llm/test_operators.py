@@ -59,6 +59,16 @@ def test_every_later_copy_of_a_short_passage(spark):
     assert {(r["doc_id"], r["start"], r["n_words"]) for r in rows} == {(i, 30, 50) for i in range(1, 40)}
 
 
+def test_passage_held_twice_by_a_later_document(spark):
+    passage, phrase = words(5, 60), "again and " * 400
+    beginning = " ".join(passage.split()[:35])
+    texts = [f"{words(1, 30)} {passage} {words(2, 30)}", f"{passage} {words(3, 40)} {passage} {words(4, 20)}",
+             f"{beginning} {words(6, 40)} {passage}", phrase, f"{words(7, 9)} {phrase}"]
+    rows = repeated_passages.repeated_passages(docs(spark, texts)).collect()
+    assert {(r["doc_id"], r["start"], r["n_words"]) for r in rows if r["doc_id"] < 3} == {(1, 0, 60), (1, 100, 60), (2, 75, 60)}
+    assert {i for r in rows if r["doc_id"] == 4 for i in range(r["start"], r["start"] + r["n_words"])} == set(range(9, 809))
+
+
 def test_leaks_with_other_values(spark):
     item = "Yesterday the farmer called Anna sold 12 bags of rye for 30 dollars and Anna went home with 12 coins in a box"
     changed = item.replace("Anna", "Peter").replace("12", "7").replace("30", "44")
