@@ -32,6 +32,11 @@ BLOCKS = set("address article aside blockquote body caption center dd details di
 NEVER_TEXT = set("head title nav menu footer aside form button select option dialog fieldset".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 CONTENT = {"article", "main"}
+#: Elements that may stay open: the next of its kind ends one, unless an element of the second set was opened in between.
+_ENDED = {"p": ({"p"}, BLOCKS - {"p"}), "li": ({"li"}, BLOCKS - {"li", "p", "div", "address"}),
+          "option": ({"option"}, BLOCKS - {"option"} | {"optgroup"}), "cell": ({"td", "th"}, {"tr", "table"}),
+          "row": ({"tr"}, {"table", "thead", "tbody", "tfoot"})}
+_KINDS = {tag: kind for kind, (tags, _) in _ENDED.items() for tag in tags}
 _MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead"
     r"|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|signup|social|sponsored"
@@ -50,14 +55,24 @@ def _is_boilerplate(tag: str, attributes: str, in_content: bool) -> bool:
 
 def blocks(page: str) -> Iterable[tuple[str, list[str], bool, bool]]:
     """Blocks in page order: text, the tags read since the last block, whether it is boilerplate, whether it lies in an article."""
-    text, tags, open_tags, at = [], [], [], 0
+    text, tags, at = [], [], 0
     skipped = content = 0
+    # Of each open element: tag, whether it is boilerplate, and the depth of what the next of each kind would end.
+    open_tags: list[tuple[str, bool, dict[str, int]]] = []
+    n_open = Counter()
 
     def block():
         own = " ".join(html.unescape("".join(text)).split())
         text.clear()
         return own
 
+    def close(depth: int):
+        nonlocal skipped, content
+        while len(open_tags) > depth:
+            last, bad, _ = open_tags.pop()
+            n_open[last] -= 1
+            skipped, content = skipped - bad, content - (last in CONTENT)
+
     for m in _TOKENS.finditer(page):
         text.append(page[at:m.start()])
         at = m.end()
@@ -74,16 +89,25 @@ def blocks(page: str) -> Iterable[tuple[str, list[str], bool, bool]]:
         if tag in VOID or attributes.endswith("/"):
             continue
         if not closing:
+            kind = _KINDS.get(tag)
+            ends = open_tags[-1][2] if open_tags else {}
+            if kind in ends:
+                close(ends[kind])
+                ends = open_tags[-1][2] if open_tags else {}
+            if tag in BLOCKS or tag == "optgroup":
+                ends = {k: depth for k, depth in ends.items() if tag not in _ENDED[k][1]}
+                if kind:
+                    ends[kind] = len(open_tags)
             bad = _is_boilerplate(tag, attributes, content > 0)
             skipped, content = skipped + bad, content + (tag in CONTENT)
-            open_tags.append((tag, bad))
-        elif any(tag == t for t, _ in open_tags[-40:]):
+            open_tags.append((tag, bad, ends))
+            n_open[tag] += 1
+        elif n_open[tag]:
             # A closing tag also ends what was left open inside its element.
-            while open_tags:
-                last, bad = open_tags.pop()
-                skipped, content = skipped - bad, content - (last in CONTENT)
-                if last == tag:
-                    break
+            depth = len(open_tags) - 1
+            while open_tags[depth][0] != tag:
+                depth -= 1
+            close(depth)
     text.append(page[at:])
     if own := block():
         yield own, tags, skipped > 0, content > 0

@@ -125,6 +125,14 @@ def test_page_text(spark):
     assert [(r["text"], r["n_chars"]) for r in rows] == [("A & B\nOne two three four\nEnd.", 29), ("", 0), ("", 0)]
 
 
+@pytest.mark.parametrize("menu", [
+    "<nav><ul>" + "<li><a href='/'>Item</a>" * 90 + "</ul></nav>", "<select>" + "<option>Choice" * 90 + "</select>",
+    "<div class=sidebar>" + "<p>Short note" * 90 + "</div>", "<aside><table>" + "<tr><td>One<td>Two" * 50 + "</table></aside>",
+    "<nav>" + "<span>Item" * 90 + "</nav>", "<ul><li class=menu>Home<li>"])
+def test_page_text_after_elements_left_open(menu):
+    assert page_text.main_text(f"<body>{menu}<div><p>{words(1, 60)}</div></body>") == words(1, 60)
+
+
 def test_licenses(spark):
     texts = ["CC BY x cc-by, General Public License", "Released under the MIT License", "all rights", None, "cc", "é cc by"]
     rows = license_scan.summarize_licenses(license_scan.scan_licenses(docs(spark, texts))).orderBy("doc_id").collect()
