@@ -3,14 +3,15 @@
 Texts become templates in which numbers, names and units are typed
 placeholders. Documents are cut into
 short runs of template words, which are joined by their hash to the runs at every
-word of the items. Where a run fits, the whole item is laid over the document, and the match counts only if
+word of the items. Where runs fit, the whole item is laid over the document, moved on where words were put in
+or left out, and the match counts only if
 every placeholder value of the item stands for one value of the document
 throughout and the other way round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.plans.store import persist
@@ -19,6 +20,10 @@ UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram gr
          "ounces ton tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week "
          "weeks month months year years dollar dollars euro euros cent cents percent degree degrees celsius fahrenheit").split()
 TILE = 5
+#: Places of an item that differ by so many words at most may belong to one copy with words put in or left out.
+DRIFT = 20
+#: An item moves on to another of these places only where this gains more words.
+MOVE_COST = 2
 _NAME, _NUMBER, _UNIT = "\x01", "\x02", "\x03"
 #: A capital that follows a word or a comma starts a name; one that starts a sentence doesn't.
 _NAME_START = r"\p{Lu}(?<=[\p{Ll}\p{Nd},;] \p{Lu})(?=\p{Ll})"
@@ -49,15 +54,43 @@ def _tiles(template: Column) -> Column:
     return F.regexp_extract_all(template, F.lit(rf"((?:[^ ]+ ){{{TILE - 1}}}[^ ]+)"), F.lit(1))
 
 
+def _same_kind(a: Column, b: Column) -> Column:
+    return F.coalesce((a == b) | (_slot(a) == _slot(b)), F.lit(False))
+
+
+def _lay(item: Column, words: Column, offsets: Column) -> Column:
+    """For each word of the item its place among the document's words, or -1: the best way through the offsets, in order."""
+    none = F.lit(-1)
+    at_one = F.transform(item, lambda w, i: F.when(_same_kind(w, F.get(words, offsets[0] + i)), offsets[0] + i).otherwise(none))
+    state = "array<struct<n:int,used:int,path:array<int>,offset:int>>"
+    start = F.transform(offsets, lambda o: F.struct(F.lit(0), none, F.array().cast("array<int>"), o)).cast(state)
+
+    def step(ways: Column, i: Column) -> Column:
+        def go(way: Column, best: Column) -> Column:
+            # Either stay at this offset, or come to it from the best one.
+            moved = best["n"] - MOVE_COST > way["n"]
+            since = lambda c: F.when(moved, best[c]).otherwise(way[c])
+            at = way["offset"] + i
+            fits = (at > since("used")) & _same_kind(F.get(item, i), F.get(words, at))
+            return F.struct(F.when(moved, best["n"] - MOVE_COST).otherwise(way["n"]) + fits.cast("int"),
+                            F.when(fits, at).otherwise(since("used")),
+                            F.concat(since("path"), F.array(F.when(fits, at).otherwise(none))), way["offset"])
+        return F.flatten(F.transform(F.array(F.array_max(ways)), lambda best: F.transform(ways, lambda way: go(way, best)))).cast(state)
+
+    at_several = F.aggregate(F.sequence(F.lit(0), F.size(item) - 1), start, step, lambda ways: F.array_max(ways)["path"])
+    return F.when(F.size(offsets) == 1, at_one).otherwise(at_several)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Documents that hold at least ``min_share`` of the words of an item in place.
 
     Returns one row for each ``doc_id`` and ``item_id``: ``first_word`` of the
     item's place in the document (may be negative, if its start is missing),
     ``share`` of the item's words found and ``changed_slots``, the placeholders
-    with another value. Any nine template words in a row hold a whole run of five,
-    so an item of nine words or more is found wherever it stands. Null and shorter
-    texts, and rows without an id, match nothing.
+    with another value. Words may be put in or left out between the words found.
+    Any nine template words in a row hold a whole run of five, so an item with nine
+    unedited words in a row is found wherever it stands. Null texts and rows without
+    an id match nothing.
     """
     spark = docs.sparkSession
     own = benchmark.where("item_id IS NOT NULL")
@@ -68,18 +101,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
         "item_id", "item_at", F.xxhash64(F.array_join(F.slice("words", F.col("item_at") + 1, TILE), " ")).alias("hash")), "item-runs")
     of_docs = (docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(_tiles(_template(F.col("text")))).alias("tile", "run"))
                .select("doc_id", (F.col("tile") * TILE).alias("at"), F.xxhash64("run").alias("hash")))
-    places = persist(spark, of_docs.join(of_item, "hash")
-                     .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word")).distinct(), "leak-places")
+    places = of_docs.join(of_item, "hash").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word")).distinct()
+    near = Window.partitionBy("doc_id", "item_id").orderBy("first_word").rangeBetween(-DRIFT, DRIFT)
+    places = places.select("doc_id", "item_id", F.collect_list("first_word").over(near).alias("offsets")).distinct()
+    places = persist(spark, places, "leak-places")
     # Only documents with a place are read again as words. They are written, so that no later step cuts them anew.
     found = docs.select("doc_id", "text").join(places.select("doc_id").distinct(), "doc_id", "left_semi")
     found = persist(spark, found.select("doc_id", template_words(F.col("text")).alias("words")), "leak-words")
     laid = found.join(places, "doc_id").join(items, "item_id")
-    over = F.transform("item", lambda w, i: F.struct(
-        w.alias("a"), F.when(F.col("first_word") + i >= 0, F.get("words", F.col("first_word") + i)).alias("b")))
-    same_kind = lambda p: F.coalesce((p["a"] == p["b"]) | (_slot(p["a"]) == _slot(p["b"])), F.lit(False))
-    laid = (laid.withColumn("fits", F.filter(over, same_kind))
-            .withColumn("slots", F.array_distinct(F.filter("fits", lambda p: _slot(p["a"]).isNotNull())))
-            .withColumn("share", F.size("fits") / F.size("item")))
+    # Written, so that no later step lays the items anew.
+    laid = persist(spark, laid.select("doc_id", "item_id", "item", "words", _lay(F.col("item"), F.col("words"), F.col("offsets")).alias("path"))
+                   .select("doc_id", "item_id", F.size("item").alias("n_words"), F.filter(F.transform("item", lambda w, i: F.struct(
+                       w.alias("a"), F.get("words", F.get("path", i)).alias("b"), (F.get("path", i) - i).alias("offset"))),
+                       lambda p: p["b"].isNotNull()).alias("fits")), "laid-items")
+    slots = F.transform(F.filter("fits", lambda p: _slot(p["a"]).isNotNull()), lambda p: F.struct(p["a"].alias("a"), p["b"].alias("b")))
+    laid = (laid.withColumn("slots", F.array_distinct(slots)).withColumn("first_word", F.get("fits", F.lit(0))["offset"])
+            .withColumn("share", F.size("fits") / F.col("n_words")))
     values = lambda side: F.size(F.array_distinct(F.transform("slots", lambda p: p[side])))
     consistent = (values("a") == F.size("slots")) & (values("b") == F.size("slots"))
     changed = F.size(F.filter("slots", lambda p: p["a"] != p["b"]))

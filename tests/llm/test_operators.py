@@ -79,6 +79,17 @@ def test_leaks_with_other_values(spark):
     assert set(leaks) == {0, 1} and leaks[0]["changed_slots"] == 0 and leaks[1]["changed_slots"] == 3
 
 
+def test_leaks_with_words_put_in_or_left_out(spark):
+    item = words(1, 30).split()
+    longer = [*item[:10], "well", *item[10:20], "then", *item[20:]]
+    shorter = [*item[:10], *item[11:20], *item[21:]]
+    half = [*item[:10], *words(2, 20).split()]
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    texts = [f"{words(i + 3, 12)} {' '.join(own)} {words(i + 9, 12)}" for i, own in enumerate([longer, shorter, half, item])]
+    leaks = {r["doc_id"]: r for r in decontamination.find_leaks(docs(spark, texts), items).collect()}
+    assert {i: (r["first_word"], round(r["share"] * 30)) for i, r in leaks.items()} == {0: (12, 30), 1: (12, 28), 3: (12, 30)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "http://a/ b\r\n%", "<p>x</p>"), (2, None, "<p>x</p>"), (3, "u", None), (4, "u", ""), (None, "u", "é" * 9000)]
     pages = warc.choose_revisits(spark.createDataFrame(rows, "page_id long, url string, html string"))
