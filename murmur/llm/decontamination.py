@@ -20,6 +20,8 @@ UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram gr
          "ounces ton tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week "
          "weeks month months year years dollar dollars euro euros cent cents percent degree degrees celsius fahrenheit").split()
 TILE = 5
+#: Items of fewer words may hold no whole run of a document, so they are looked up at every word.
+SHORT = 2 * TILE - 1
 #: Places of an item that differ by so many words at most may belong to one copy with words put in or left out.
 DRIFT = 20
 #: An item moves on to another of these places only where this gains more words.
@@ -54,6 +56,30 @@ def _tiles(template: Column) -> Column:
     return F.regexp_extract_all(template, F.lit(rf"((?:[^ ]+ ){{{TILE - 1}}}[^ ]+)"), F.lit(1))
 
 
+def _runs(template: Column, size: int) -> Column:
+    """The hash of the ``size`` template words from each word on, with the place of the word."""
+    runs = F.regexp_extract_all(template, F.lit(rf"(?<![^ ])(?=((?:[^ ]+ ){{{size - 1}}}[^ ]+))"), F.lit(1))
+    return F.transform(runs, lambda run, at: F.struct(at.alias("at"), F.xxhash64(run).alias("hash")))
+
+
+def _short_places(docs: DataFrame, words: DataFrame) -> DataFrame | None:
+    """Places of whole items of fewer than SHORT words; None if there are no such items."""
+    short = words.where((F.size("words") < SHORT) & (F.get("words", F.lit(0)) != ""))
+    sizes = sorted(r["n"] for r in short.select(F.size("words").alias("n")).distinct().collect())
+    if not sizes:
+        return None
+    short = short.select("item_id", F.xxhash64(F.array_join("words", " ")).alias("hash"),
+                         F.exists("words", lambda w: w < "\x04").alias("has_slots"))
+    # A column of its own, so that the template is made once for all sizes.
+    templates = docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(F.array(_template(F.col("text")))).alias("template"))
+    runs = templates.select("doc_id", F.explode(F.concat(*[_runs(F.col("template"), n) for n in sizes])).alias("run"))
+    # The short items are few next to the words of all documents, most of which go no further than this join.
+    found = runs.select("doc_id", "run.at", "run.hash").join(F.broadcast(short), "hash")
+    # Without placeholders all copies in a document are equal, and the first is enough.
+    return (found.groupBy("doc_id", "item_id", F.when(F.col("has_slots"), F.col("at")).alias("own")).agg(F.min("at").alias("at"))
+            .select("doc_id", "item_id", F.array("at").alias("offsets")))
+
+
 def _same_kind(a: Column, b: Column) -> Column:
     return F.coalesce((a == b) | (_slot(a) == _slot(b)), F.lit(False))
 
@@ -89,8 +115,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
     ``share`` of the item's words found and ``changed_slots``, the placeholders
     with another value. Words may be put in or left out between the words found.
     Any nine template words in a row hold a whole run of five, so an item with nine
-    unedited words in a row is found wherever it stands. Null texts and rows without
-    an id match nothing.
+    unedited words in a row is found wherever it stands. Shorter items are found
+    wherever they stand whole, and items of nothing but names, numbers and units only
+    with their own values. Null texts and rows without an id match nothing.
     """
     spark = docs.sparkSession
     own = benchmark.where("item_id IS NOT NULL")
@@ -104,14 +131,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
     places = of_docs.join(of_item, "hash").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word")).distinct()
     near = Window.partitionBy("doc_id", "item_id").orderBy("first_word").rangeBetween(-DRIFT, DRIFT)
     places = places.select("doc_id", "item_id", F.collect_list("first_word").over(near).alias("offsets")).distinct()
-    places = persist(spark, places, "leak-places")
+    short = _short_places(docs, words)
+    places = persist(spark, places if short is None else places.union(short).distinct(), "leak-places")
     # Only documents with a place are read again as words. They are written, so that no later step cuts them anew.
     found = docs.select("doc_id", "text").join(places.select("doc_id").distinct(), "doc_id", "left_semi")
     found = persist(spark, found.select("doc_id", template_words(F.col("text")).alias("words")), "leak-words")
     laid = found.join(places, "doc_id").join(items, "item_id")
     # Written, so that no later step lays the items anew.
     laid = persist(spark, laid.select("doc_id", "item_id", "item", "words", _lay(F.col("item"), F.col("words"), F.col("offsets")).alias("path"))
-                   .select("doc_id", "item_id", F.size("item").alias("n_words"), F.filter(F.transform("item", lambda w, i: F.struct(
+                   .select("doc_id", "item_id", F.size("item").alias("n_words"),
+                           F.exists("item", lambda w: _slot(w).isNull()).alias("has_words"), F.filter(F.transform("item", lambda w, i: F.struct(
                        w.alias("a"), F.get("words", F.get("path", i)).alias("b"), (F.get("path", i) - i).alias("offset"))),
                        lambda p: p["b"].isNotNull()).alias("fits")), "laid-items")
     slots = F.transform(F.filter("fits", lambda p: _slot(p["a"]).isNotNull()), lambda p: F.struct(p["a"].alias("a"), p["b"].alias("b")))
@@ -121,7 +150,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
     consistent = (values("a") == F.size("slots")) & (values("b") == F.size("slots"))
     changed = F.size(F.filter("slots", lambda p: p["a"] != p["b"]))
     best = F.max(F.struct("share", (-F.col("first_word")).alias("back"), changed.alias("changed"))).alias("best")
-    return (laid.where((F.col("share") >= min_share) & consistent).groupBy("doc_id", "item_id").agg(best)
+    return (laid.where((F.col("share") >= min_share) & consistent & (F.col("has_words") | (changed == 0))).groupBy("doc_id", "item_id").agg(best)
             .select("doc_id", "item_id", (-F.col("best.back")).alias("first_word"), "best.share",
                     F.col("best.changed").alias("changed_slots")))
 

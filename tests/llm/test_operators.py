@@ -90,6 +90,16 @@ def test_leaks_with_words_put_in_or_left_out(spark):
     assert {i: (r["first_word"], round(r["share"] * 30)) for i, r in leaks.items()} == {0: (12, 30), 1: (12, 28), 3: (12, 30)}
 
 
+def test_leaks_of_short_items(spark):
+    short = {n: words(n + 60, n) for n in (1, 3, 5, 8)}
+    items = spark.createDataFrame([*short.items(), (20, "Who sold 12 bags?"), (21, "1789"), (22, "")], "item_id long, text string")
+    texts = [f"{words(i, i + 7)} {' '.join(short.values())} {words(i + 9, 9)}" for i in range(5)]
+    texts += ["So who sold 30 bags? In 1812.", "It was 1789.", f"{short[3][:-1]} {short[8][7:]}", None, ""]
+    leaks = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs(spark, texts), items).collect()}
+    # Seven of eight words in a row are found if a run of five fits.
+    assert leaks - {(7, 8)} == {(i, n) for i in range(5) for n in short} | {(5, 20), (6, 21)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "http://a/ b\r\n%", "<p>x</p>"), (2, None, "<p>x</p>"), (3, "u", None), (4, "u", ""), (None, "u", "é" * 9000)]
     pages = warc.choose_revisits(spark.createDataFrame(rows, "page_id long, url string, html string"))
