@@ -6,6 +6,8 @@ table and returns a digest of its result for every row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +43,13 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The 10 nearest neighbours of every hundredth vector."""
-    vectors = permutation_index.valid_vectors(_table(spark, folder, "embeddings"))
-    pivots = permutation_index.choose_pivots(vectors)
-    index = permutation_index.build_index(vectors, pivots)
-    return permutation_index.nearest(index, index.where("vec_id % 100 = 0"), len(pivots))
+    """The 10 nearest neighbours of every hundredth vector, among the vectors of its length."""
+    found = []
+    for vectors in permutation_index.by_length(permutation_index.valid_vectors(_table(spark, folder, "embeddings"))):
+        pivots = permutation_index.choose_pivots(vectors)
+        index = permutation_index.build_index(vectors, pivots)
+        found.append(permutation_index.nearest(index, index.where("vec_id % 100 = 0"), len(pivots)))
+    return reduce(DataFrame.union, found)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

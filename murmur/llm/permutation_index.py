@@ -34,13 +34,22 @@ def valid_vectors(vectors: DataFrame) -> DataFrame:
             .groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
 
+def by_length(vectors: DataFrame) -> list[DataFrame]:
+    """The vectors apart by their number of components, as only vectors of one length have a distance; one part at least."""
+    size = F.size("embedding")
+    sizes = sorted(r["n"] for r in vectors.select(size.alias("n")).distinct().collect())
+    return [vectors.where(size == n) for n in sizes] if len(sizes) > 1 else [vectors]
+
+
 def choose_pivots(vectors: DataFrame, n_pivots: int = N_PIVOTS) -> np.ndarray:
-    """Different vectors among the ``n_pivots`` with the smallest hash of vec_id: a bounded sample."""
+    """Different vectors among the ``n_pivots`` with the smallest hash of vec_id: a bounded sample.
+
+    All vectors must have one length.
+    """
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_pivots).collect()
     if not rows:
         return np.empty((0, 0))
-    size = max({len(r["embedding"]) for r in rows})
-    return np.unique(np.array([r["embedding"] for r in rows if len(r["embedding"]) == size], dtype=np.float64), axis=0)
+    return np.unique(np.array([r["embedding"] for r in rows], dtype=np.float64), axis=0)
 
 
 def pivot_order(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
@@ -70,9 +79,8 @@ class PivotFiles:
 
 
 def build_index(vectors: DataFrame, pivots: np.ndarray, prefix: int = PREFIX) -> DataFrame:
-    """Every valid vector with its pivot order, as a written table."""
+    """Every vector with its pivot order, as a written table; all must have the length of the pivots."""
     ship_package(vectors.sparkSession)
-    size = pivots.shape[1]
 
     def order(frames):
         for frame in frames:
@@ -81,7 +89,7 @@ def build_index(vectors: DataFrame, pivots: np.ndarray, prefix: int = PREFIX) ->
                 yield frame.assign(pivots=list(pivot_order(x, pivots, prefix)))
 
     kind = f"vec_id long, embedding {vectors.schema['embedding'].dataType.simpleString()}, pivots array<smallint>"
-    rows = vectors.where(F.size("embedding") == size).select(F.col("vec_id").cast("long"), "embedding")
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     return persist(vectors.sparkSession, rows.mapInPandas(order, kind), "permutation-index")
 
 

@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 import pytest
-from murmur.llm import (bpe, decontamination, license_scan, near_duplicates, page_text, permutation_index, quality,
+from murmur.llm import (bpe, decontamination, jobs, license_scan, near_duplicates, page_text, permutation_index, quality,
                         repeated_passages, toxicity, warc)
 
 DOCS = "doc_id long, text string, score string, label string, row string"
@@ -128,6 +128,15 @@ def test_nearest_against_brute_force(spark):
         assert [r["vec_id"] for r in sorted((r for r in got if r["query_id"] == q), key=lambda r: r["rank"])] == want
 
 
+def test_nearest_among_vectors_of_other_lengths(spark, tmp_path):
+    x = np.random.default_rng(2).normal(size=(300, 4)).tolist()
+    rows = [(i, v * 2 if i in (7, 100, 250) else v) for i, v in enumerate(x)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    got = jobs.nearest_vectors(spark, str(tmp_path)).collect()
+    assert {q: sum(r["query_id"] == q for r in got) for q in (0, 100, 200)} == {0: 10, 100: 2, 200: 10}
+    assert {r["vec_id"] for r in got if r["query_id"] == 100} == {7, 250}
+
+
 def test_tokens_equal_the_library(spark):
     from tokenizers import Tokenizer
 
