@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import (bpe, decontamination, license_scan, near_duplicates, page_text, permutation_index, quality,
-                        repeated_passages, toxicity, warc)
+from murmur.llm import (bpe, decontamination, language, license_scan, near_duplicates, page_text, permutation_index, quality,
+                        repeated_passages, token_links, toxicity, warc)
 from murmur.plans.store import persist
 from murmur.session import new_folder
 
@@ -90,6 +90,20 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the languages that other documents are said to have."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    profiles = language.learn_profiles(language.choose_texts(docs.where(~_held_out())))
+    return language.identify_language(docs.select("doc_id", "text"), profiles).select(
+        "doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def linked_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its pairs are in all documents."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return token_links.align_tokenizers(docs, *token_links.read_tokenizers(), keep_groups=False)
+
+
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, on sets of four-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"), size=4)
