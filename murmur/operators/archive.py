@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from murmur.config import ARCHIVE_TIME_FORMAT, LABELS
 from murmur.functions.scores import is_valid_label, score_as_float
 from murmur.functions.text import strip_ws
+from murmur.operators.sequence import equal_runs
 
 CORE_FIELDS = ("content", "sentiment", "sentiment_score", "create_time", "ip_location")
 
@@ -190,6 +191,27 @@ def turning_points(clean: DataFrame) -> DataFrame:
             .where(F.signum("balance") != F.signum("previous_balance")))
 
 
+def sentiment_clusters(archive: DataFrame, min_length: int = 5) -> DataFrame:
+    """Stretches of a thread in which only positive or only negative comments follow one another.
+
+    A stretch has at least ``min_length`` rows. Neutral rows, rows that cleaning
+    drops and rows without an exact time are passed over. A second with both labels
+    ends the stretch before it and belongs to none. Rows are first summed by second,
+    and seconds are scanned in blocks of a day.
+    """
+    time = F.col("create_time")
+    rows = with_score(archive).where(clean_condition("create_time") & comment_date(time).isNotNull() & (F.col("sentiment") != "Neutral"))
+    both = F.count_if(F.col("sentiment") == "Positive") * F.count_if(F.col("sentiment") == "Negative") > 0
+    mood = F.when(both, 0).when(F.max("sentiment") == "Positive", 1).otherwise(-1)
+    part = lambda start, n: F.substring("create_time", start, n).cast("long")
+    second = F.unix_date(F.substring("create_time", 1, 10).cast("date")) * F.lit(86_400).cast("long") + part(12, 2) * 3600 + part(15, 2) * 60 + part(18, 2)
+    seconds = rows.groupBy("thread_id", "create_time").agg(F.count(F.lit(1)).alias("n"), mood.alias("mood")).withColumn("second", second)
+    return (equal_runs(seconds, ["thread_id"], "second", "mood", block_size=86_400).groupBy("thread_id", "mood", "run")
+            .agg(F.min("create_time").alias("started_at"), F.max("create_time").alias("ended_at"), F.sum("n").alias("n"))
+            .where(F.col("n") >= min_length)
+            .select("thread_id", "started_at", "ended_at", F.when(F.col("mood") == 1, "Positive").otherwise("Negative").alias("sentiment"), "n"))
+
+
 def raw_label_counts(archive: DataFrame, labels=LABELS) -> DataFrame:
     """Row count per stored label text, null included, with a validity flag."""
     return (archive.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))

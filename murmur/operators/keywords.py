@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from murmur.config import TOP_KEYWORDS
+from murmur.config import STACK_ORDER, TOP_KEYWORDS
 from murmur.functions.text import tokenize
 from murmur.operators.sequence import top_k_per_group
 
@@ -59,3 +59,17 @@ def top_keywords(comments: DataFrame, k: int = TOP_KEYWORDS, text_col: str = "co
         ranked = top_k_per_group(stats, by, order, k, salt_col="token")
     return ranked.select(*by, F.col("rank").cast("int").alias("rank"), "token",
                          F.col("n").cast("long").alias("n"))
+
+
+def compare_keyword_moods(live: DataFrame, archive: DataFrame) -> DataFrame:
+    """Rows per label that hold a keyword, for keywords that occur in both tables of ``content`` and ``sentiment``.
+
+    A row counts once for each of its different keywords. Both tables go through one
+    aggregation, which sums inside each task first.
+    """
+    words = lambda rows, source: rows.select(
+        F.lit(source).alias("source"), "sentiment", F.explode(F.array_distinct(tokenize(F.col("content")))).alias("keyword"))
+    counts = [F.count_if((F.col("source") == source) & (F.col("sentiment") == label)).alias(f"{source}_{label.lower()}")
+              for source in ("live", "archive") for label in STACK_ORDER]
+    used = [F.col(f"{source}_positive") + F.col(f"{source}_neutral") + F.col(f"{source}_negative") > 0 for source in ("live", "archive")]
+    return words(live, "live").union(words(archive, "archive")).groupBy("keyword").agg(*counts).where(used[0] & used[1])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from murmur.config import REGION_LABEL, UNKNOWN_REGION
 from murmur.functions import payload as P
-from murmur.schemas import POSTED_REPLY
+from murmur.schemas import AUTHORED_REPLY, POSTED_REPLY
 
 PAGE_KEYS = ["thread_id", "page_seq"]
 
@@ -128,6 +128,16 @@ def posted_replies(captures: DataFrame) -> DataFrame:
         F.coalesce(F.nullif(region, F.lit("")), F.lit(UNKNOWN_REGION)).alias("ip_location"))
 
 
+def authored_replies(captures: DataFrame) -> DataFrame:
+    """Valid replies of ok pages with ``mid``, their author's number as text, null if unknown."""
+    P.allow_repeated_keys(captures.sparkSession)
+    pages = P.with_payload(captures, "body").where(F.col("status") == P.STATUS_OK)
+    replies = F.try_variant_get("payload", "$.data.replies", AUTHORED_REPLY)
+    rows = pages.select(*PAGE_KEYS, F.posexplode(replies).alias("pos", "r")).where(P.valid_rpid(F.col("r.rpid")))
+    return rows.select(*PAGE_KEYS, "pos", "r.rpid", F.coalesce("r.content.message", F.lit("")).alias("content"),
+                       F.nullif("r.mid", F.lit("")).alias("mid"))
+
+
 def reply_level(parents: DataFrame) -> DataFrame:
     """The replies one level below ``parents``, one row per list element.
 

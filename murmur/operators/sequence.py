@@ -116,3 +116,18 @@ def row_positions(df: DataFrame, keys: Sequence[str], order: str, out: str = "po
     ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys, blk).orderBy(order)))
     return (ranked.join(offsets, keys + [blk]).withColumn(out, F.col("_before") + F.col("_rank"))
             .drop(blk, "_rank", "_before"))
+
+
+def equal_runs(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str = "run",
+               block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Add ``out``, which is equal for neighbouring rows of equal ``value`` and differs between runs of one value.
+
+    ``value`` is 1 or -1; rows with another value, not null, stand between runs and are left out.
+    A row's run is named by the last row before it with another value. Rows must be
+    unique in ``keys + [order]``, with an integer ``order``; scans are blocked by it.
+    """
+    for sign in (1, -1):
+        df = df.withColumn("_other", F.when(F.col(value) != sign, F.col(order)))
+        df = running_scan(df, keys, order, "_other", f"_before{sign}", how="max", block_size=block_size)
+    run = F.when(F.col(value) == 1, F.col("_before1")).otherwise(F.col("_before-1"))
+    return df.where(F.abs(value) == 1).withColumn(out, run).drop("_other", "_before1", "_before-1")

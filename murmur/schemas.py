@@ -61,6 +61,9 @@ TABLES = {
 # strings so that numbers and quoted numbers both arrive as decimal text.
 REPLY_ELEMENT = "array<struct<rpid:string,content:struct<message:string>>>"
 
+# The same with the author's number.
+AUTHORED_REPLY = "array<struct<rpid:string,content:struct<message:string>,mid:string>>"
+
 # The same with posting time and region; the time is text, so that an unreadable one is only null itself.
 POSTED_REPLY = ("array<struct<rpid:string,content:struct<message:string>,ctime:string,"
                 "reply_control:struct<location:string>>>")
