@@ -82,7 +82,9 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     def hashes(texts: pd.Series) -> pd.Series:
         return pd.Series([shingles(t, size).view(np.int64) for t in texts], dtype=object)
 
-    rows = docs.select(F.col("doc_id").alias("node"), "text").join(ids.distinct(), "node", "left_semi")
+    # Written, so that Spark knows how few ids there are and needn't shuffle all texts to find theirs.
+    ids = persist(docs.sparkSession, ids.distinct(), "set-ids")
+    rows = docs.select(F.col("doc_id").alias("node"), "text").join(ids, "node", "left_semi")
     return persist(docs.sparkSession, rows.select("node", hashes("text").alias("own")), "shingle-sets")
 
 
