@@ -107,12 +107,16 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     kept = persist(spark, texts.mapInPandas(suffixes, "start long, before long, after long, doc_id long, place long"), "suffixes")
+    # Few runs of words are in several documents, so all later steps move only those.
+    common = kept.groupBy("start").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("start")
+    kept = persist(spark, kept.join(persist(spark, common, "common-starts"), "start"), "common-suffixes")
     first = F.min(F.struct("doc_id", "place")).alias("first")
     groups = kept.groupBy(*_SURROUNDINGS).agg(first, F.max("doc_id").alias("last"))
     shared = (groups.groupBy("start").agg(F.count("*").alias("n"), F.min("first.doc_id").alias("low"), F.max("last").alias("high"))
               .where("low < high").select("start", "n"))
     groups = groups.join(shared, "start").where("n > 1 OR first.doc_id < last")
     members = persist(spark, kept.join(groups, _SURROUNDINGS).select("doc_id", "place", "first", "n"), "shared-suffixes")
+    texts = persist(spark, texts.join(persist(spark, members.select("doc_id").distinct(), "sharing-ids"), "doc_id"), "sharing-texts")
     # The first document of a group stands for the others: what they share with a document outside, it shares too.
     several = members.where("n > 1 AND doc_id = first.doc_id").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     around = persist(spark, texts.join(several, "doc_id").select("doc_id", "text", "places").mapInPandas(
