@@ -15,14 +15,15 @@ import heapq
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from murmur.session import ship_package
 
@@ -30,7 +31,7 @@ from murmur.session import ship_package
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Words whose tokens a worker remembers.
-MAX_WORDS = 400_000
+MAX_WORDS = 250_000
 #: Texts that are encoded together.
 BATCH = 256
 _NONE = (1 << 62, -1)
@@ -232,18 +233,22 @@ def encode_texts(docs: DataFrame, tokenizer: str, keep_ids: bool = True) -> Data
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    kind = "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * keep_ids
-
-    @F.pandas_udf(kind)
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        codec, rows = _codec(shared.value), []
-        for start in range(0, len(texts), BATCH):
-            for ids in codec.encode_all(texts[start:start + BATCH].tolist()):
-                decoded = codec.decode(ids).encode("utf-8", "surrogatepass")
-                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest(),
-                             *([np.frombuffer(ids, dtype="<u4").astype(np.int32)] if keep_ids else [])))
-        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids"] * keep_ids)
-
-    added = ["n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids"] * keep_ids
-    packed = docs.drop(*added).withColumn("_encoded", encode("text"))
-    return packed.select(*[c for c in packed.columns if c != "_encoded"], "_encoded.*")
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids"] * keep_ids
+    source = docs.drop(*names)
+    kind = StructType(source.schema.fields + StructType.fromDDL(
+        "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * keep_ids).fields)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(shared.value)
+        # Small slices bound what a task holds, however many ids its texts have.
+        for rows in (batch.slice(at, BATCH) for batch in batches for at in range(0, len(batch), BATCH)):
+            ids = codec.encode_all(rows.column("text").to_pylist())
+            decoded = [codec.decode(own).encode("utf-8", "surrogatepass") for own in ids]
+            sizes = np.array([len(own) // 4 for own in ids], dtype=np.int64)
+            added = [pa.array(sizes), *(pa.array([hashlib.sha256(x).hexdigest() for x in side]) for side in (ids, decoded))]
+            if keep_ids:
+                flat = np.frombuffer(b"".join(ids), dtype="<i4")
+                added.append(pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), pa.array(flat)))
+            yield pa.RecordBatch.from_arrays([*rows.columns, *added], names=[*rows.schema.names, *names])
+
+    return source.mapInArrow(encode, kind)
