@@ -15,9 +15,11 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from murmur.operators.sequence import top_k_per_group
+from murmur.plans.store import persist
 from murmur.session import ship_package
 
 #: Length of all vectors.
@@ -108,9 +110,10 @@ class Profiles:
 def choose_texts(docs: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
     """``text`` and ``lang`` of at most ``max_texts`` rows of each language, chosen by a hash of ``doc_id``."""
     known = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_texts)
-    return known.select("doc_id", "text", "lang").join(chosen.select("doc_id", "lang").distinct(), ["doc_id", "lang"]).select("text", "lang")
+    chosen = top_k_per_group(known.select("doc_id", "lang"), ["lang"], [F.xxhash64("doc_id"), F.col("doc_id")], max_texts, salt_col="doc_id")
+    # Written, so that Spark knows how small the choice is and moves it to the texts.
+    chosen = persist(docs.sparkSession, chosen.select("doc_id", "lang").distinct(), "chosen-texts")
+    return known.select("doc_id", "text", "lang").join(chosen, ["doc_id", "lang"]).select("text", "lang")
 
 
 def learn_profiles(labelled: DataFrame) -> Profiles:
