@@ -31,7 +31,7 @@ from murmur.session import ship_package
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Words whose tokens a worker remembers.
-MAX_WORDS = 250_000
+MAX_WORDS = 400_000
 #: Texts that are encoded together.
 BATCH = 256
 _NONE = (1 << 62, -1)
