@@ -3,10 +3,12 @@
 Of all suffixes of all documents only those are kept that start at a position
 chosen by content: the run of words there has the smallest hash within its
 neighbourhood (a minimiser). Two documents that share a long passage choose the
-same positions in it. Kept suffixes with equal surroundings are linked to the
-first of them. Where a run of words has several surroundings, the passages around
-it are hashed one by one, and each is linked to the first document that holds it.
-Every match is then extended word by word to the left and right.
+same positions in it. Kept suffixes that also have equal words before and after
+the run are linked to the first of them. Where a run has several surroundings, the
+passages around it are hashed one by one, and each is linked to the first document
+that holds it. A match is then extended to the left and right for as long as the
+next links lead to the same place of the same document. No text travels to another:
+words are compared by 64-bit hashes, and only the ends of equal stretches move.
 """
 
 from __future__ import annotations
@@ -16,76 +18,70 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from murmur.llm.hashing import window_hashes, word_hashes
+from murmur.llm.hashing import mix, window_hashes, word_hashes
 from murmur.plans.store import persist
 from murmur.session import ship_package
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_SURROUNDINGS = ["start", "before", "after"]
 
 
 def kept_suffixes(words: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
-    """Positions of the kept suffixes, and hashes of the run of words there, of the words before and of those after it.
+    """Hashes of the run of words at each kept suffix and of the words around it, and begin and end of them all.
 
     A run has half of ``min_words``, so any passage of ``min_words`` words holds
     a whole one, and lies within the run and as many words on both sides of it.
     """
     size = (min_words + 1) // 2
     if len(words) < min_words:
-        return (np.empty(0, np.int64), *[np.empty(0, np.uint64)] * 3)
+        return (*[np.empty(0, np.uint64)] * 2, *[np.empty(0, np.int64)] * 2)
     edge = np.zeros(size, dtype=np.uint64)
     runs = window_hashes(np.r_[edge, words, edge], size)
     starts = runs[size:len(runs) - size]
     views = np.lib.stride_tricks.sliding_window_view(starts, min_words - size + 1)
     places = np.unique(views.argmin(axis=1) + np.arange(len(views)))
-    return places, starts[places], runs[places], runs[places + 2 * size]
+    around = mix(runs[places] + mix(runs[places + 2 * size] + np.uint64(1)))
+    return starts[places], around, np.maximum(places - size, 0), np.minimum(places + 2 * size, len(words))
 
 
-def passages_around(words: np.ndarray, places: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of all passages of ``min_words`` words that hold the run of words at one of the places."""
-    size = (min_words + 1) // 2
+def passages_within(words: np.ndarray, spans: list[tuple[int, int]], min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of all passages of ``min_words`` words that lie within one of the spans (start and end)."""
     hashes = window_hashes(words, min_words)
-    at = np.unique(np.asarray(places)[:, None] - np.arange(min_words - size + 1))
-    at = at[(at >= 0) & (at < len(hashes))]
+    at = np.unique(np.concatenate([np.arange(start, end - min_words + 1) for start, end in spans]))
     return at, hashes[at]
 
 
-def extend(a: np.ndarray, b: np.ndarray, places: list[tuple[int, int]], min_words: int) -> list[tuple[int, int, int]]:
-    """Matches of at least ``min_words`` words around pairs of places: start in a, start in b, length.
+def join_links(links: DataFrame) -> DataFrame:
+    """Longest matches from ``links`` (``doc_id``, ``begin``, ``end`` and ``first``, the other document and its place).
 
-    A place in b is passed over if a match found before holds all around it, as in
-    texts that repeat one phrase over and over.
+    Links that meet or overlap and lead to one place of one document are one match.
+    A match that lies within another of its document is left out.
     """
-    found: dict[int, int] = {}
-    out = []
-    start = end = 0
-    for j, i in sorted((j, i) for i, j in places):
-        if i < found.get(i - j, -1) or start <= max(0, j - min_words) and min(len(b), j + 2 * min_words) <= end:
-            continue
-        back, on = min(i, j), min(len(a) - i, len(b) - j)
-        before = np.flatnonzero(a[i - back:i] != b[j - back:j])
-        behind = np.flatnonzero(a[i:i + on] != b[j:j + on])
-        left = back - 1 - int(before[-1]) if len(before) else back
-        right = int(behind[0]) if len(behind) else on
-        found[i - j] = i + right
-        if left + right >= min_words:
-            out.append((i - left, j - left, left + right))
-            if j + right > end:
-                start, end = j - left, j + right
-    return out
+    same = Window.partitionBy("doc_id", "other", "shift").orderBy("begin", "end")
+    own = Window.partitionBy("doc_id").orderBy("begin", F.desc("end"), "other", "shift")
+    earlier = (Window.unboundedPreceding, -1)
+    # All steps work within one document, so its links are brought together once.
+    rows = (links.select("doc_id", "begin", "end", F.col("first.doc_id").alias("other"), (F.col("first.begin") - F.col("begin")).alias("shift"))
+            .repartition("doc_id"))
+    opens = F.coalesce(F.col("begin") > F.max("end").over(same.rowsBetween(*earlier)), F.lit(True))
+    matches = (rows.withColumn("opens", opens.cast("int")).withColumn("match", F.sum("opens").over(same))
+               .groupBy("doc_id", "other", "shift", "match").agg(F.min("begin").alias("begin"), F.max("end").alias("end")))
+    return (matches.withColumn("reached", F.max("end").over(own.rowsBetween(*earlier))).where("reached IS NULL OR end > reached")
+            .select("doc_id", F.col("begin").alias("start"), (F.col("end") - F.col("begin")).alias("n_words"),
+                    F.col("other").alias("first_doc_id"), (F.col("begin") + F.col("shift")).alias("first_start")))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Passages of ``min_words`` words or more that a document shares with one of a smaller doc_id.
 
     Returns ``doc_id``, ``start`` and ``n_words`` of the passage, and ``first_doc_id``
-    and ``first_start`` of the other place. Words are separated by white space and
-    compared without regard to A-Z and a-z. Null and shorter texts share nothing,
-    nor do rows without a doc_id; rows that repeat a doc_id aren't compared with
-    each other.
+    and ``first_start`` of the other place. Together the rows of a document cover
+    every such passage; one that lies within a longer one has no row of its own.
+    Words are separated by white space and compared without regard to A-Z and a-z.
+    Null and shorter texts share nothing, nor do rows without a doc_id; rows that
+    repeat a doc_id aren't compared with each other.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -95,50 +91,36 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
             # One frame for a whole batch: a frame for each document costs more than finding its suffixes.
             kept = [kept_suffixes(word_hashes(text), min_words) for text in frame["text"]]
             if kept:
-                places, *hashes = (np.concatenate(column) for column in zip(*kept))
+                start, around, begin, end = (np.concatenate(column) for column in zip(*kept))
                 docs_of = np.repeat(frame["doc_id"].to_numpy(), [len(own[0]) for own in kept])
-                yield pd.DataFrame(dict(zip(_SURROUNDINGS, (h.view(np.int64) for h in hashes))) | {"doc_id": docs_of, "place": places})
+                yield pd.DataFrame({"start": start.view(np.int64), "around": around.view(np.int64),
+                                    "doc_id": docs_of, "begin": begin, "end": end})
 
     def passages(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for doc_id, text, places in zip(frame["doc_id"], frame["text"], frame["places"]):
-                at, hashes = passages_around(word_hashes(text), places, min_words)
-                yield pd.DataFrame({"passage": hashes.view(np.int64), "doc_id": doc_id, "place": at})
+            for doc_id, text, spans in zip(frame["doc_id"], frame["text"], frame["spans"]):
+                at, hashes = passages_within(word_hashes(text), [(s["begin"], s["end"]) for s in spans], min_words)
+                yield pd.DataFrame({"passage": hashes.view(np.int64), "doc_id": doc_id, "begin": at})
 
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    kept = persist(spark, texts.mapInPandas(suffixes, "start long, before long, after long, doc_id long, place long"), "suffixes")
+    kept = persist(spark, texts.mapInPandas(suffixes, "start long, around long, doc_id long, begin long, end long"), "suffixes")
     # Few runs of words are in several documents, so all later steps move only those.
     common = kept.groupBy("start").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("start")
     kept = persist(spark, kept.join(persist(spark, common, "common-starts"), "start"), "common-suffixes")
-    first = F.min(F.struct("doc_id", "place")).alias("first")
-    groups = kept.groupBy(*_SURROUNDINGS).agg(first, F.max("doc_id").alias("last"))
-    shared = (groups.groupBy("start").agg(F.count("*").alias("n"), F.min("first.doc_id").alias("low"), F.max("last").alias("high"))
-              .where("low < high").select("start", "n"))
-    groups = groups.join(shared, "start").where("n > 1 OR first.doc_id < last")
-    members = persist(spark, kept.join(groups, _SURROUNDINGS).select("doc_id", "place", "first", "n"), "shared-suffixes")
-    texts = persist(spark, texts.join(persist(spark, members.select("doc_id").distinct(), "sharing-ids"), "doc_id"), "sharing-texts")
+    first = F.min(F.struct("doc_id", "begin")).alias("first")
+    groups = kept.groupBy("start", "around").agg(first, F.max("doc_id").alias("last"))
+    several = groups.groupBy("start").agg((F.count("*") > 1).alias("several"))
+    groups = groups.join(several, "start").where("several OR first.doc_id < last").drop("last")
+    members = persist(spark, kept.join(groups, ["start", "around"]).drop("start", "around"), "shared-suffixes")
     # The first document of a group stands for the others: what they share with a document outside, it shares too.
-    several = members.where("n > 1 AND doc_id = first.doc_id").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    around = persist(spark, texts.join(several, "doc_id").select("doc_id", "text", "places").mapInPandas(
-        passages, "passage long, doc_id long, place long"), "passages")
+    spans = persist(spark, members.where("several AND doc_id = first.doc_id").groupBy("doc_id")
+                    .agg(F.collect_list(F.struct("begin", "end")).alias("spans")), "open-spans")
+    around = persist(spark, texts.join(spans, "doc_id").select("doc_id", "text", "spans").mapInPandas(
+        passages, "passage long, doc_id long, begin long"), "passages")
     firsts = around.groupBy("passage").agg(first, F.max("doc_id").alias("last")).where("first.doc_id < last").drop("last")
-    links = members.select("doc_id", "place", "first").union(around.join(firsts, "passage").select("doc_id", "place", "first"))
-    pairs = (links.where("first.doc_id < doc_id")
-             .groupBy(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"))
-             .agg(F.collect_set(F.struct(F.col("first.place").alias("i"), F.col("place").alias("j"))).alias("places")))
-    pairs = persist(spark, pairs, "suffix-pairs")
-
-    def match(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = []
-            for a, b, places, text_a, text_b in zip(frame["a"], frame["b"], frame["places"], frame["text_a"], frame["text_b"]):
-                spots = [(p["i"], p["j"]) for p in places]
-                found += [(b, j, n, a, i) for i, j, n in extend(word_hashes(text_a), word_hashes(text_b), spots, min_words)]
-            yield pd.DataFrame(found, columns=["doc_id", "start", "n_words", "first_doc_id", "first_start"])
-
-    side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "places", "text_a", "text_b")
-            .mapInPandas(match, "doc_id long, start long, n_words long, first_doc_id long, first_start long"))
+    found = around.join(firsts, "passage").withColumn("end", F.col("begin") + min_words)
+    columns = ["doc_id", "begin", "end", "first"]
+    return join_links(members.select(columns).union(found.select(columns)).where("first.doc_id < doc_id"))
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
