@@ -69,6 +69,27 @@ def test_passage_held_twice_by_a_later_document(spark):
     assert {i for r in rows if r["doc_id"] == 4 for i in range(r["start"], r["start"] + r["n_words"])} == set(range(9, 809))
 
 
+def test_passages_against_all_windows(spark):
+    r, pool = random.Random(4), [words(i, 90).split() for i in range(4)]
+    texts = []
+    for i in range(60):  # pieces of common passages between own words
+        own = words(i + 300, r.randrange(30)).split()
+        for _ in range(3):
+            piece, start = r.choice(pool), r.randrange(40)
+            own += piece[start:start + r.randrange(40, 90)] + words(r.randrange(10**6), r.randrange(9)).split()
+        texts.append(own)
+    first, want = {}, set()
+    for i, own in enumerate(texts):
+        for at in range(len(own) - 49):
+            if first.setdefault(tuple(own[at:at + 50]), i) < i:
+                want.update((i, place) for place in range(at, at + 50))
+    rows = repeated_passages.repeated_passages(docs(spark, [" ".join(own) for own in texts])).collect()
+    assert {(m["doc_id"], m["start"] + k) for m in rows for k in range(m["n_words"])} == want
+    for m in rows:
+        here, there = texts[m["doc_id"]], texts[m["first_doc_id"]]
+        assert here[m["start"]:m["start"] + m["n_words"]] == there[m["first_start"]:m["first_start"] + m["n_words"]]
+
+
 def test_leaks_with_other_values(spark):
     item = "Yesterday the farmer called Anna sold 12 bags of rye for 30 dollars and Anna went home with 12 coins in a box"
     changed = item.replace("Anna", "Peter").replace("12", "7").replace("30", "44")
