@@ -40,15 +40,20 @@ def dedup_replies(replies: DataFrame) -> DataFrame:
     return agg.select(*REPLY_KEYS, "f.page_seq", "f.pos", "f.content", "n_seen")
 
 
-def number_replies(firsts: DataFrame) -> DataFrame:
+def number_replies(firsts: DataFrame, highest: DataFrame | None = None) -> DataFrame:
     """Number first arrivals 1, 2, 3 per thread in (page_seq, pos) order.
 
     num = new replies on earlier pages + rank within the page. The per-page
     counts are scanned blockwise, so one large thread never sits in one task.
+    With ``highest`` (``thread_id``, ``highest``) a thread's numbers go on from
+    there; it is added to the pages, of which there are far fewer than replies.
     """
     per_page = firsts.groupBy(*PAGE_KEYS).agg(F.count(F.lit(1)).alias("new_count"))
     offsets = (running_scan(per_page, ["thread_id"], "page_seq", "new_count", "through")
                .select(*PAGE_KEYS, (F.col("through") - F.col("new_count")).alias("before")))
+    if highest is not None:
+        offsets = (offsets.join(highest, "thread_id", "left")
+                   .select(*PAGE_KEYS, (F.col("before") + F.coalesce("highest", F.lit(0))).alias("before")))
     w = Window.partitionBy(*PAGE_KEYS).orderBy("pos")
     ranked = firsts.withColumn("_r", F.row_number().over(w))
     return (ranked.join(offsets, PAGE_KEYS, "inner")
@@ -147,11 +152,7 @@ def unseen_replies(firsts: DataFrame, collected: DataFrame) -> DataFrame:
 
 def append_numbered(new: DataFrame, collected: DataFrame) -> DataFrame:
     """Number new first arrivals after each thread's highest collected num."""
-    base = collected.groupBy("thread_id").agg(F.max("num").alias("_base"))
-    numbered = number_replies(new)
-    return (numbered.join(base, "thread_id", "left")
-            .withColumn("num", (F.coalesce("_base", F.lit(0)) + F.col("num")).cast("long"))
-            .drop("_base"))
+    return number_replies(new, collected.groupBy("thread_id").agg(F.max("num").alias("highest")))
 
 
 def replace_threads(existing: DataFrame, captures: DataFrame, fresh: DataFrame | None = None) -> DataFrame:

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from murmur.config import STALL_LIMIT
-from murmur.operators.payloads import decode_pages, valid_replies
+from murmur.functions.payload import valid_rpid
+from murmur.operators.payloads import PAGE_KEYS, decode_pages, valid_replies
+from murmur.operators.replies import stop_pages
 from murmur.operators.scoring import clean_comment_text, score_sentiment
+from murmur.operators.sequence import ordered_runs
 from murmur.schemas import CAPTURES
 from murmur.sources.tables import stream_table
-from murmur.streaming.sinks import BATCH_COL, last_batch, read_batches, write_batch
+from murmur.streaming.sinks import BATCH_COL, latest_rows, read_batches, write_batch
 
 REPLY_KEYS = ["thread_id", "rpid"]
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -147,6 +150,47 @@ def start_thread_totals(captures: DataFrame, sink: str, checkpoint: str,
 
 PROGRESS_SCHEMA = ("thread_id string, page_seq long, captured_at timestamp, new_count long, "
                    "streak long, exhausted boolean")
+YIELD_SCHEMA = "thread_id string, page_seq long, captured_at timestamp, new_count long, batch_id long"
+TAIL_SCHEMA = "thread_id string, streak long, exhausted boolean, batch_id long"
+#: Every so many micro-batches the state of all threads is written; in between only that of threads with new pages.
+FULL_STATE_EVERY = 16
+
+
+def first_sightings(captures: DataFrame) -> DataFrame:
+    """Pages and valid reply ids of a capture stream, with the time of the micro-batch that had each first and last.
+
+    A page's row has no ``rpid``. ``first`` also holds the smallest page of that first
+    micro-batch. The state keeps one short row for each page and id, and no text.
+    """
+    ids = F.filter(F.transform(F.coalesce("replies", F.array()), lambda r: r["rpid"]), valid_rpid)
+    marks = F.concat(F.array(F.lit(None).cast("string")), F.array_distinct(ids))
+    rows = (decode_pages(captures).select(*PAGE_KEYS, "captured_at", F.explode(marks).alias("rpid"))
+            .withColumn("own_page", F.when(F.col("rpid").isNull(), F.col("page_seq")))
+            .withColumn("at", F.current_timestamp()))
+    return rows.groupBy("thread_id", "rpid", "own_page").agg(
+        F.min(F.struct("at", "page_seq")).alias("first"), F.max("at").alias("last"), F.min("captured_at").alias("captured_at"))
+
+
+def new_pages(sightings: DataFrame) -> DataFrame:
+    """Pages that this micro-batch brought, with ``new_count``, the ids that it had first on that page."""
+    is_page = F.col("own_page").isNotNull()
+    return (sightings.where(F.col("first.at") == F.col("last"))
+            .groupBy("thread_id", F.col("first.page_seq").alias("page_seq"))
+            .agg(F.max(F.when(is_page, F.col("captured_at"))).alias("captured_at"),
+                 F.count("rpid").alias("new_count"), F.max(is_page).alias("is_page"))
+            .where("is_page").drop("is_page"))
+
+
+def carry_streaks(pages: DataFrame, tails: DataFrame, limit: int = STALL_LIMIT) -> DataFrame:
+    """Add ``streak`` and ``exhausted`` to new pages, going on from each thread's state in ``tails``."""
+    runs = ordered_runs(pages, ["thread_id"], "page_seq", "new_count", F.col("new_count") > 0)
+    before = tails.select("thread_id", F.col("streak").alias("_streak"), F.col("exhausted").alias("_exhausted"))
+    since = F.coalesce(-F.col("last_flagged"), "_streak", F.lit(0))
+    rows = runs.join(before, "thread_id", "left").withColumn("streak", (F.col("idx") + since).cast("long"))
+    over = F.coalesce(F.col("page_seq") >= F.col("stop_page"), F.lit(False))
+    return (rows.join(stop_pages(rows, limit), "thread_id", "left")
+            .withColumn("exhausted", F.coalesce("_exhausted", F.lit(False)) | over)
+            .select("thread_id", "page_seq", "captured_at", "new_count", "streak", "exhausted"))
 
 
 def start_capture_progress(captures: DataFrame, sink: str, checkpoint: str, limit: int = STALL_LIMIT,
@@ -156,58 +200,31 @@ def start_capture_progress(captures: DataFrame, sink: str, checkpoint: str, limi
     Pages are taken in the order they reach the stream: by micro-batch, then
     by page_seq within the batch. A reply is new on a page when its id was
     not seen in an earlier batch or on an earlier page of the same batch.
-    The ids seen so far and each thread's streak are kept in batch tables
-    under ``sink``, so the state survives restarts and a replayed batch
-    rewrites only its own rows.
+    Pages and ids seen so far are streaming state, so a micro-batch reads
+    neither earlier pages nor earlier replies. Each thread's streak is kept
+    by batch id under ``sink``; a replayed batch rewrites only its own rows.
     """
     spark = captures.sparkSession
-    ids_path, pages_path = f"{sink}/ids", f"{sink}/pages"
+    use_rocksdb_state(spark)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        from murmur.operators.replies import first_occurrences
-        from murmur.operators.sequence import running_scan
-
-        pages = batch.select("thread_id", "page_seq", "captured_at").distinct()
-        prior = read_batches(spark, pages_path, PROGRESS_SCHEMA + ", batch_id long")
-        if prior is not None:
-            # A copy of a page that an earlier batch already counted is not a new poll.
-            pages = pages.join(prior.where(F.col(BATCH_COL) < batch_id).select("thread_id", "page_seq"),
-                               ["thread_id", "page_seq"], "left_anti")
-        firsts = first_occurrences(reply_stream(batch).select("thread_id", "rpid", "page_seq", "pos", "content"))
-        seen = read_batches(spark, ids_path, "thread_id string, rpid string, batch_id long")
-        if seen is not None:
-            firsts = firsts.join(seen.where(F.col(BATCH_COL) < batch_id).select(*REPLY_KEYS),
-                                 REPLY_KEYS, "left_anti")
-        per_page = firsts.groupBy("thread_id", "page_seq").agg(F.count(F.lit(1)).alias("new_count"))
-        yields = (pages.join(per_page, ["thread_id", "page_seq"], "left")
-                  .withColumn("new_count", F.coalesce("new_count", F.lit(0)).cast("long")))
-        # Streak inside the batch, then carried over from the thread's last page.
-        idx = running_scan(yields.withColumn("_one", F.lit(1)), ["thread_id"], "page_seq", "_one", "_idx")
-        idx = idx.withColumn("_prod", F.when(F.col("new_count") > 0, F.col("_idx")))
-        last = running_scan(idx, ["thread_id"], "page_seq", "_prod", "_last", how="max")
-        carried = None
-        if prior is not None and last_batch(prior, batch_id) is not None:
-            tail = prior.where(F.col(BATCH_COL) < batch_id).groupBy("thread_id").agg(
-                F.max_by(F.struct("streak", "exhausted"), F.struct(BATCH_COL, "page_seq")).alias("t"))
-            carried = tail.select("thread_id", F.col("t.streak").alias("_prev"),
-                                  F.col("t.exhausted").alias("_was"))
-        if carried is None:
-            last = last.withColumn("_prev", F.lit(0).cast("long")).withColumn("_was", F.lit(False))
-        else:
-            last = last.join(carried, "thread_id", "left")
-        streak = F.when(F.col("_last").isNotNull(), F.col("_idx") - F.col("_last")).otherwise(
-            F.coalesce("_prev", F.lit(0)) + F.col("_idx"))
-        rows = last.withColumn("streak", streak.cast("long"))
-        stops = (rows.where(F.col("streak") >= limit).groupBy("thread_id")
-                 .agg(F.min("page_seq").alias("_stop")))
-        rows = rows.join(stops, "thread_id", "left").withColumn(
-            "exhausted", F.coalesce(F.col("_was"), F.lit(False))
-            | F.coalesce(F.col("page_seq") >= F.col("_stop"), F.lit(False)))
-        write_batch(firsts.select(*REPLY_KEYS), ids_path, batch_id)
-        write_batch(rows.select("thread_id", "page_seq", "captured_at", "new_count", "streak", "exhausted"),
-                    pages_path, batch_id)
-
-    writer = captures.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
+        # Written first: the steps below use the pages several times, and the state must be updated once.
+        write_batch(new_pages(batch), f"{sink}/yields", batch_id)
+        pages = spark.read.schema(YIELD_SCHEMA).parquet(f"{sink}/yields").where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
+        tails = read_batches(spark, f"{sink}/threads", TAIL_SCHEMA)
+        if tails is None:
+            tails = spark.createDataFrame([], TAIL_SCHEMA)
+        since = (batch_id - 1) // FULL_STATE_EVERY * FULL_STATE_EVERY
+        tails = latest_rows(tails.where((F.col(BATCH_COL) >= since) & (F.col(BATCH_COL) < batch_id)), ["thread_id"])
+        write_batch(carry_streaks(pages, tails, limit), f"{sink}/pages", batch_id)
+        done = spark.read.schema(PROGRESS_SCHEMA + ", batch_id long").parquet(f"{sink}/pages").where(F.col(BATCH_COL) == batch_id)
+        ends = done.groupBy("thread_id").agg(F.max_by(F.struct("streak", "exhausted"), "page_seq").alias("t")).select("thread_id", "t.*")
+        if batch_id % FULL_STATE_EVERY == 0:
+            ends = ends.unionByName(tails.join(ends, "thread_id", "left_anti"))
+        write_batch(ends, f"{sink}/threads", batch_id)
+
+    writer = (first_sightings(captures).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(step))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -4,10 +4,10 @@ Label and token counts are streaming aggregations in update mode: each
 micro-batch emits the groups it changed, written under the batch id, and the
 current value of a group is its row with the highest batch id.
 
-The summary needs both counts at once, so its stream merges each
-micro-batch into a running state table (label tallies plus per-token count
-and first occurrence) kept by batch id, then publishes the summary of the
-merged state under the same id.
+The summary needs both counts at once, so one aggregation keeps them all as
+streaming state. Counts only grow, so a token can join the most frequent ones
+only in a micro-batch that holds it: the changed tokens and the earlier leaders
+are all that a new summary needs.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from murmur.config import TOP_KEYWORDS
+from murmur.functions.text import tokenize
 from murmur.operators.keywords import token_occurrences
 from murmur.operators.summary import SHARE_LABELS, share_columns, timeline
 from murmur.schemas import SCORED_COMMENTS
@@ -25,7 +26,8 @@ from murmur.streaming.ingest import use_rocksdb_state
 from murmur.streaming.sinks import BATCH_COL, latest_rows, last_batch, read_batches, write_batch
 
 TOKEN_STATE = "token string, n long, first struct<thread_id:string,num:bigint,pos:int>, batch_id long"
-TALLY_STATE = "n long, c_pos long, c_neu long, c_neg long, batch_id long"
+LEADER_SCHEMA = ("token string, n long, first struct<thread_id:string,num:bigint,pos:int>, "
+                 "c_pos long, c_neu long, c_neg long, batch_id long")
 
 
 def read_scored_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -76,69 +78,66 @@ def current_token_counts(spark: SparkSession, sink: str) -> DataFrame:
                          F.col("first.num").alias("first_num"), F.col("first.pos").alias("first_pos"))
 
 
-def summary_of_state(tallies: DataFrame, tokens: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
-    """One summary row from merged tallies (one row) and token stats.
+def running_counts(scored: DataFrame) -> DataFrame:
+    """Per token its count ``n`` and first occurrence; the row without a token counts comments, also by label."""
+    tokens = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(tokenize(F.col("content")), F.array()))
+    rows = scored.select("sentiment", "thread_id", "num", F.posexplode(tokens).alias("pos", "token"))
+    labels = [F.count_if(F.col("token").isNull() & (F.col("sentiment") == label)).cast("long").alias(f"c_{name}")
+              for name, label in SHARE_LABELS]
+    return rows.groupBy("token").agg(F.count(F.lit(1)).cast("long").alias("n"),
+                                     F.min(F.struct("thread_id", "num", "pos")).alias("first"), *labels)
 
-    The ``k`` top tokens and the tally row are folded into one row by a
-    single aggregation over at most ``k + 1`` rows.
+
+def leading_rows(counts: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
+    """The row of all comments and the ``k`` most frequent tokens, of equal ones those that occur first."""
+    return counts.orderBy(F.col("token").isNull().desc(), F.col("n").desc(), F.col("first").asc()).limit(k + 1)
+
+
+def merge_leaders(earlier: DataFrame, changed: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
+    """Leading rows after a micro-batch, from those before it and those among the rows that it changed.
+
+    A token's later row has the higher count and the earlier first occurrence.
     """
-    names = [f"c_{name}" for name, _ in SHARE_LABELS]
-    top = tokens.orderBy(F.col("n").desc(), F.col("first").asc()).limit(k)
-    entry = F.struct(F.struct((-F.col("n")).alias("n"), F.col("first")).alias("o"), F.col("token"))
-    kw_rows = top.select(F.lit(None).cast("long").alias("n"),
-                         *[F.lit(None).cast("long").alias(c) for c in names], entry.alias("e"))
-    tally_rows = tallies.select("n", *names, F.lit(None).cast(kw_rows.schema["e"].dataType).alias("e"))
-    folded = tally_rows.unionByName(kw_rows).agg(
-        F.max("n").alias("n"), *[F.max(c).alias(c) for c in names],
-        F.sort_array(F.collect_list("e")).alias("kw"))
-    counts = {name: F.col(f"c_{name}") for name, _ in SHARE_LABELS}
-    n = F.coalesce(F.col("n"), F.lit(0))
-    keywords = F.coalesce(F.transform(F.col("kw"), lambda s: s["token"]), F.array().cast("array<string>"))
-    return folded.select(*share_columns(n, counts), timeline(n).alias("timeline"), keywords.alias("keywords"))
+    counts = ["n", *[f"c_{name}" for name, _ in SHARE_LABELS]]
+    both = earlier.unionByName(changed).groupBy("token").agg(F.min("first").alias("first"), *[F.max(c).alias(c) for c in counts])
+    return leading_rows(both, k)
+
+
+def summary_of_leaders(leaders: DataFrame) -> DataFrame:
+    """One summary row from the leading rows, also if there are none."""
+    is_token = F.col("token").isNotNull()
+    of_all = lambda c: F.max(F.when(~is_token, F.col(c)))
+    entry = F.struct((-F.col("n")).alias("n"), "first", "token")
+    folded = leaders.agg(of_all("n").alias("n"), *[of_all(f"c_{name}").alias(f"c_{name}") for name, _ in SHARE_LABELS],
+                         F.sort_array(F.collect_list(F.when(is_token, entry))).alias("kw"))
+    n, counts = F.coalesce("n", F.lit(0)), {name: F.col(f"c_{name}") for name, _ in SHARE_LABELS}
+    return folded.select(*share_columns(n, counts), timeline(n).alias("timeline"),
+                         F.transform("kw", lambda s: s["token"]).alias("keywords"))
 
 
 def start_summary(scored: DataFrame, sink: str, checkpoint: str, k: int = TOP_KEYWORDS,
                   available_now: bool = True) -> StreamingQuery:
     """Refresh the analysis summary after every micro-batch.
 
-    State tables under ``sink``: ``tallies`` (one row per batch id) and
-    ``tokens`` (per token count and first occurrence); the summary of batch
-    ``b`` is written to ``summary`` under ``b``. A replayed batch starts from
-    the state of the last batch before it and overwrites its own rows, so
-    no batch is counted twice.
+    All counts are streaming state. Each micro-batch writes at most ``k + 1``
+    rows to ``leaders`` and one to ``summary`` under ``sink``, both under its
+    id, so a replayed batch overwrites its own rows and no batch counts twice.
     """
     spark = scored.sparkSession
-    tallies_path, tokens_path, summary_path = f"{sink}/tallies", f"{sink}/tokens", f"{sink}/summary"
+    use_rocksdb_state(spark)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        aggs = [F.count(F.lit(1)).cast("long").alias("n")]
-        aggs += [F.count_if(F.col("sentiment") == lab).cast("long").alias(f"c_{name}")
-                 for name, lab in SHARE_LABELS]
-        tally = batch.agg(*aggs)
-        tokens = token_occurrences(batch).groupBy("token").agg(
-            F.count(F.lit(1)).cast("long").alias("n"),
-            F.min(F.struct("thread_id", "num", "pos")).alias("first"))
-        old_tallies = read_batches(spark, tallies_path, TALLY_STATE)
-        prev = last_batch(old_tallies, batch_id)
-        if prev is not None:
-            before = old_tallies.where(F.col(BATCH_COL) == prev).drop(BATCH_COL)
-            tally = before.unionByName(tally).agg(*[F.sum(c).cast("long").alias(c) for c in tally.columns])
-            old_tokens = read_batches(spark, tokens_path, TOKEN_STATE)
-            if old_tokens is not None:
-                merged = old_tokens.where(F.col(BATCH_COL) == prev).drop(BATCH_COL).unionByName(tokens)
-                tokens = merged.groupBy("token").agg(F.sum("n").cast("long").alias("n"),
-                                                     F.min("first").alias("first"))
-        write_batch(tally, tallies_path, batch_id)
-        write_batch(tokens, tokens_path, batch_id)
-        state_t = read_batches(spark, tallies_path, TALLY_STATE)
-        state_k = read_batches(spark, tokens_path, TOKEN_STATE)
-        if state_k is None:
-            state_k = spark.createDataFrame([], TOKEN_STATE)
-        write_batch(summary_of_state(state_t.where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL),
-                                     state_k.where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL), k),
-                    summary_path, batch_id)
-
-    writer = scored.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
+        path = f"{sink}/leaders"
+        leaders, earlier = leading_rows(batch, k), read_batches(spark, path, LEADER_SCHEMA)
+        last = last_batch(earlier, batch_id)
+        if last is not None:
+            leaders = merge_leaders(earlier.where(F.col(BATCH_COL) == last).drop(BATCH_COL), leaders, k)
+        write_batch(leaders, path, batch_id)
+        now = spark.read.schema(LEADER_SCHEMA).parquet(path).where(F.col(BATCH_COL) == batch_id)
+        write_batch(summary_of_leaders(now), f"{sink}/summary", batch_id)
+
+    writer = (running_counts(scored).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(step))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

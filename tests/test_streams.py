@@ -1,6 +1,8 @@
 """Streams over several micro-batches, with a restart and a replayed batch,
 compared with the batch jobs over the same rows."""
 
+import datetime
+import json
 import os
 
 import pytest
@@ -102,6 +104,44 @@ def test_thread_totals_and_progress(spark, capture_parts, tmp_path):
     assert bad == 0
 
 
+def expected_progress(batches, limit):
+    """Per page its new ids, streak and whether its thread is exhausted, page by page."""
+    seen, counted, streaks, over, out = set(), set(), {}, set(), []
+    for batch_id, batch in enumerate(batches):
+        for thread, page, ids in sorted(batch):
+            if (thread, page) in counted:
+                continue
+            counted.add((thread, page))
+            new = {(thread, i) for i in ids} - seen
+            seen |= new
+            streaks[thread] = 0 if new else streaks.get(thread, 0) + 1
+            if streaks[thread] >= limit:
+                over.add(thread)
+            out.append((thread, page, len(new), streaks[thread], thread in over, batch_id))
+    return sorted(out)
+
+
+def test_progress_carries_state_over_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SI, "FULL_STATE_EVERY", 2)
+    # Pages made up for this test: thread, page and reply ids. Pages come late, twice, and with known ids only.
+    batches = [[("a", 1, [1, 2]), ("a", 2, [2, 2, 3]), ("b", 1, [1])],
+               [("a", 5, [1]), ("a", 4, [3]), ("c", 1, [])],
+               [("a", 5, [1]), ("a", 6, []), ("b", 2, [0, 1])],
+               [("b", 3, []), ("b", 4, [1]), ("a", 3, [9])],
+               [("a", 7, [9]), ("c", 2, [5]), ("b", 1, [1])]]
+    source, sink, ckpt = (str(tmp_path / name) for name in ("src", "sink", "ckpt"))
+    body = lambda ids: json.dumps({"code": 0, "data": {"replies": [{"rpid": i} for i in ids]}}).encode()
+    for batch in batches:
+        rows = [(thread, page, datetime.datetime(2026, 1, page), body(ids)) for thread, page, ids in batch]
+        spark.createDataFrame(rows, CAPTURES).coalesce(1).write.mode("append").parquet(source)
+        run(SI.start_capture_progress(SI.read_capture_stream(spark, source), sink, ckpt, limit=3))
+    drop_last_commit(ckpt)
+    run(SI.start_capture_progress(SI.read_capture_stream(spark, source), sink, ckpt, limit=3))
+    got = spark.read.parquet(f"{sink}/pages").select("thread_id", "page_seq", "new_count", "streak", "exhausted", "batch_id")
+    valid = [[(t, p, [i for i in ids if i]) for t, p, ids in batch] for batch in batches]
+    assert sorted(map(tuple, got.collect())) == expected_progress(valid, 3)
+
+
 @pytest.fixture(scope="module")
 def scored_parts(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("scored-parts")
