@@ -1,7 +1,7 @@
 """The prefix tree of conversations, to find turns that many of them begin with.
 
 Built as a burst trie. Every conversation is a row of turn ids in a container;
-the first container holds all. A container with too many rows bursts: its
+the first container holds all. A container with too many turns bursts: its
 conversations move to containers by the first turn in which they differ, and the
 turns above that point become heads of the trie. Containers that are small enough
 are sorted, and one sweep over neighbours makes their nodes. Heads are summed up
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from murmur.plans.store import persist
 from murmur.session import ship_package
 
-#: Rows of a container that one task may sweep at once.
-MAX_ROWS = 20_000
+#: Turns of a container that one task may sweep at once; each may become a node, and all nodes are held until the end.
+MAX_TURNS = 200_000
+#: Nodes that a task hands over together.
+_BATCH = 20_000
 #: Equal conversations are packed by ranges of this many ids.
 _ID_RANGE = 4096
 _NODES = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
@@ -55,7 +57,7 @@ def fill_containers(conversations: DataFrame) -> DataFrame:
             .agg(F.first("sizes").alias("sizes"), F.sort_array(F.collect_list("conv_id")).alias("ids")))
 
 
-def burst(rows: DataFrame, max_rows: int = MAX_ROWS) -> tuple[DataFrame, bool]:
+def burst(rows: DataFrame, max_turns: int = MAX_TURNS) -> tuple[DataFrame, bool]:
     """Each row with ``head``, the turns that name its container, and ``ended``, set if a burst left it with no further turn.
 
     Also tells whether any container burst. A pass moves only rows of oversized
@@ -67,8 +69,9 @@ def burst(rows: DataFrame, max_rows: int = MAX_ROWS) -> tuple[DataFrame, bool]:
     while True:
         longest = F.greatest(F.length("low"), F.length("high")) / 16
         same = F.transform(F.sequence(F.lit(0), longest.cast("int")), lambda i: _turns("low", i, 1) == _turns("high", i, 1))
-        full = (still.groupBy("head").agg(F.count(F.lit(1)).alias("n"), F.min("path").alias("low"), F.max("path").alias("high"))
-                .where((F.col("n") > max_rows) & (F.col("low") != F.col("high")))
+        turns = F.sum(F.length("path") / 16 + 1 - F.length("head") / 16)
+        full = (still.groupBy("head").agg(turns.alias("turns"), F.min("path").alias("low"), F.max("path").alias("high"))
+                .where((F.col("turns") > max_turns) & (F.col("low") != F.col("high")))
                 .select("head", F.array_position(same, False).cast("int").alias("cut")))
         full = persist(spark, full, "full-containers")
         if full.isEmpty():
@@ -148,7 +151,7 @@ def _sweep_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for depth, up, first, n, children, leaves, saved, ends, _ in nodes:
             top = (head, ended, sizes) if up < 0 else (None, None, None)
             out.append((first, depth, nodes[up][2] if up >= 0 else None, n, children, leaves, saved, ends, *top))
-        if len(out) > MAX_ROWS:
+        if len(out) > _BATCH:
             yield pd.DataFrame(out, columns=columns).astype({"parent_conv_id": "Int64"})
             out = []
     yield pd.DataFrame(out, columns=columns).astype({"parent_conv_id": "Int64"})
@@ -176,7 +179,7 @@ def sum_heads(tops: DataFrame) -> DataFrame:
         (F.col("below") + F.col("heads_saved")).alias("saved_tokens"), "ends_sha256")
 
 
-def prefix_trie(conversations: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
+def prefix_trie(conversations: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
     """A row for every different beginning that conversations have, the empty one included.
 
     ``conversations`` has ``conv_id`` and ``turns`` (``role``, ``text``, not null),
@@ -188,11 +191,12 @@ def prefix_trie(conversations: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame
     it, ``saved_tokens`` the text bytes saved if the shared turns from there on were
     kept once, and ``ends_sha256`` is the hash of the ids of conversations that end
     there, ascending and joined by commas. Conversations without turns end at depth
-    0; rows without an id take no part; an empty table gives no rows.
+    0; rows without an id take no part; an empty table gives no rows. A task sweeps
+    about ``max_turns`` turns at once, however long the conversations are.
     """
     spark = conversations.sparkSession
     ship_package(spark)
-    rows, any_burst = burst(persist(spark, fill_containers(conversations), "containers"), max_rows)
+    rows, any_burst = burst(persist(spark, fill_containers(conversations), "containers"), max_turns)
     kind = ("conv_id long, depth int, parent_conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long, "
             "ends_sha256 string, head binary, ended boolean, sizes array<int>")
     nodes = (rows.select("head", "ended", "path", "range", "sizes", "ids").repartition("head")

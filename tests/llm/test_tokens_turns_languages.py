@@ -88,16 +88,16 @@ def brute_trie(conversations):
                     hashlib.sha256(",".join(map(str, sorted(ends[x]))).encode()).hexdigest()) for x, own in members.items())
 
 
-@pytest.mark.parametrize("max_rows", [1, 5, 20_000])
-def test_prefix_trie_against_all_beginnings(spark, max_rows):
+@pytest.mark.parametrize("max_turns", [1, 40, 200_000])
+def test_prefix_trie_against_all_beginnings(spark, max_turns):
     r = random.Random(2)  # made-up turns, of which many conversations share the first ones
     talks = [(i, [(r.choice(["user", "", "aid"]), r.choice(["hello", "", "né"])) for _ in range(r.randrange(6))]) for i in range(0, 9000, 60)]
     opening = [("user", f"line {i}") for i in range(30)]
     talks += [(-7, opening), (10_001, opening + [("aid", "x")]), (10_002, opening + [("aid", "y")]), (10_003, opening)]
     frame = spark.createDataFrame([(i, t, 1) for i, t in talks], "conv_id long, turns array<struct<role string, text string>>, depth int")
-    got = turn_trie.prefix_trie(frame, max_rows)
+    got = turn_trie.prefix_trie(frame, max_turns)
     assert Counter(map(tuple, got.collect())) == brute_trie(talks)
-    assert turn_trie.prefix_trie(frame.limit(0), max_rows).count() == 0
+    assert turn_trie.prefix_trie(frame.limit(0), max_turns).count() == 0
 
 
 def test_turns_in_order(spark):
