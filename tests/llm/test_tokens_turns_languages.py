@@ -61,6 +61,15 @@ def test_token_links_against_all_pairs(spark, monkeypatch):
     assert token_links.align_tokenizers(spark.createDataFrame([], DOCS), *files).count() == 0
 
 
+def test_tokens_of_very_wide_gaps():
+    files = token_links.read_tokenizers()
+    aligner, first = token_links.Aligner(*files), tokenizers.Tokenizer.from_str(files[0])
+    for text in ("a" + " " * 1_200_000 + "b", "\n" * 1_200_000, "one  two" + "\t " * 60_000 + "'s 12"):
+        chunks, = aligner.chunks_of([text])
+        groups = b"".join(aligner.groups[i] for i in chunks)[:-1].decode().split(";")
+        assert [int(i) for g in groups for i in g.split("|")[0].split(",")] == first.encode(" " + text, add_special_tokens=False).ids
+
+
 def test_merged_runs_count_every_pair():
     r = np.random.default_rng(1)
     runs, total = [], Counter()
