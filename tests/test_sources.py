@@ -11,13 +11,13 @@ from murmur.plans import captures
 from murmur.sources.files import load_capture_files
 
 # Made-up response bodies for the test: a stray invalid byte, padding
-# around the JSON, a body that is not JSON at all and a page number beyond
-# 32 bits. Spark's file listing skips zero-length files, so an empty body
-# is not among them.
+# around the JSON, a body that is not JSON at all, an empty body and a page
+# number beyond 32 bits.
 BODIES = {
     ("BV1aaaaaaaaa", 1): b'{"code":0,"data":{"replies":[{"rpid":1,"content":{"message":"x\xffy"}}]}}',
     ("BV1aaaaaaaaa", 12): b'\r\n  {"code":0}  \t',
     ("BV1bbbbbbbbb", 3): b"not json",
+    ("BV1bbbbbbbbb", 4): b"",
     ("BV1bbbbbbbbb", 40000000000): b" ",
 }
 
@@ -38,6 +38,13 @@ def test_files_read_back_exactly(spark, tmp_path):
         [(t, s, bytearray(b)) for (t, s), b in BODIES.items()], "thread_id string, page_seq long, body binary"))
 
 
+def test_file_names_stay_in_tasks(spark, tmp_path):
+    _write(str(tmp_path), {("t", i): b"{}" for i in range(300)} | {("u", 1): b"{}"})
+    rows = load_capture_files(spark, f"file://{tmp_path}")
+    assert rows.inputFiles() and not any(f.endswith(".json") for f in rows.inputFiles())
+    assert rows.count() == 301
+
+
 def test_misnamed_file_is_an_error(spark, tmp_path):
     _write(str(tmp_path), BODIES)
     with open(os.path.join(tmp_path, "BV1aaaaaaaaa", "page-2.json"), "wb") as f:
