@@ -16,7 +16,7 @@ FILE_PATTERN = r"/([^/]+)/([0-9]+)\.json$"
 TASK_BYTES, TASK_FILES, BATCH_BYTES = 64 << 20, 20_000, 8 << 20
 
 
-def _open_folder(path: str):
+def open_folder(path: str):
     """The file system of ``path`` and the path within it."""
     from pyarrow import fs
 
@@ -33,11 +33,11 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     from pyarrow.fs import FileSelector, FileType
 
     ship_package(spark)
-    system, root = _open_folder(path)
+    system, root = open_folder(path)
     top = [(info.path,) for info in system.get_file_info(FileSelector(root))]
 
     def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, _ = _open_folder(path)
+        system, _ = open_folder(path)
         for own in (own for frame in frames for own in frame["path"]):
             info = system.get_file_info(own)
             found = system.get_file_info(FileSelector(own, recursive=True)) if info.type == FileType.Directory else [info]
@@ -60,7 +60,7 @@ def load_capture_files(spark: SparkSession, path: str) -> DataFrame:
     tasks = 1 + max((total["size"] or 0) // TASK_BYTES, total["n"] // TASK_FILES, min(total["n"], spark.sparkContext.defaultParallelism) - 1)
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, _ = _open_folder(path)
+        system, _ = open_folder(path)
         rows, held = [], 0
         for own in (own for frame in frames for own in frame["path"]):
             with system.open_input_stream(own) as stream:
