@@ -3,6 +3,7 @@
 All comments, page bodies, user names and secrets here are made up for the tests.
 """
 
+import glob
 import hashlib
 import hmac
 import json
@@ -21,6 +22,7 @@ from murmur.operators import privacy, stance, topics, training
 from murmur.operators.scoring import score_sentiment
 from murmur.plans import opinions
 from murmur.schemas import CAPTURES, SCORED_ARCHIVE
+from murmur.session import work_root
 
 
 def keywords(text):
@@ -86,10 +88,11 @@ def test_topics_are_near_their_comments(spark):
     assert topics.group_topics(comments.limit(0)).count() == 0
 
 
-def test_trained_model_is_near_the_best(spark, tmp_path):
+@pytest.mark.parametrize("slice_size", [1 << 20, 300])
+def test_trained_model_is_near_the_best(spark, tmp_path, slice_size):
     archive = spark.read.schema(SCORED_ARCHIVE).parquet(os.path.join(data_dir("sf0.001"), "scored_archive.parquet"))
     path = str(tmp_path / "model")
-    training.train_keyword_weights(archive).write.parquet(path)
+    training.train_keyword_weights(archive, slice_size=slice_size).write.parquet(path)
     weights = {r["keyword"]: r["weight"] for r in spark.read.parquet(path).collect()}
     rows = [(sorted(set(keywords(r["content"]))), r["sentiment"] == "Positive") for r in archive.collect()
             if r["content"] is not None and r["sentiment"] in ("Positive", "Negative")]
@@ -117,6 +120,23 @@ def test_trained_model_is_near_the_best(spark, tmp_path):
         assert row["sentiment_score"] == pytest.approx(max(chance, 1 - chance))
 
 
+def written_tables(spark):
+    return set(glob.glob(os.path.join(work_root(spark).removeprefix("file:"), "murmur", "*", "*")))
+
+
+@pytest.mark.parametrize("job, table, loose, strict", [
+    (training.train_keyword_weights, "scored_archive", {"tolerance": 0.5}, {"tolerance": 1e-5})])
+def test_more_passes_write_no_more_keywords(spark, job, table, loose, strict):
+    rows = spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{table}.parquet"))
+    counts = []
+    for limits in (loose, strict):
+        before = written_tables(spark)
+        job(rows, **limits)
+        schemas = [spark.read.parquet(path).schema.simpleString() for path in written_tables(spark) - before]
+        counts.append(sum(any(name in schema for name in ("token:", "words:", "keyword:", "own:array")) for schema in schemas))
+    assert 0 < counts[0] == counts[1]
+
+
 def test_training_needs_both_labels(spark):
     rows = [("t", "good", "Positive", None, None, None), ("t", None, "Negative", None, None, None), ("t", "bad", "negative", None, None, None)]
     with pytest.raises(ValueError, match="both labels"):
