@@ -2,18 +2,25 @@
 
 A comment is the vector of its keyword counts, scaled to length 1. Topics start
 from the most common keywords and then improve as in k-means: each comment joins
-the topic with the nearest mean, until hardly any comment would move. Vectors and
-means stay in tables with a row for each text and each keyword.
+the topic with the nearest mean, until hardly any comment would move. Every pass
+reads the numbered texts, moves only sums for each keyword and topic, and gives each
+task the means of as many keywords as it can hold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions.text import tokenize
+from murmur.operators import vocabulary
 from murmur.operators.sequence import top_k_per_group
 from murmur.plans.store import persist
+from murmur.session import ship_package
 
 #: A comment that is nearer to another topic's mean by less than this stays.
 MARGIN = 1e-6
@@ -43,41 +50,70 @@ def first_topics(bags: DataFrame, k: int) -> DataFrame:
     return bags.withColumn("topic", F.coalesce(F.array_min(F.filter(place, lambda p: p > 0)), F.lit(k)).cast("int"))
 
 
-def nearest_topics(bags: DataFrame) -> DataFrame:
+def add_products(bags: DataFrame, k: int, sizes: np.ndarray, first: int, size: int) -> tuple[DataFrame, np.ndarray]:
+    """``bags`` with each text's products with the ``k`` means added to ``near``, over the ``size`` keywords from number ``first``, and the squares of these means."""
+    def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        rows, ids, weights = vocabulary.entries(batch, first, size)
+        topic, n = (batch.column(c).to_numpy() for c in ("topic", "n"))
+        np.add.at(total, (topic[rows] - 1) * size + ids, n[rows] * weights)
+
+    means = vocabulary.sum_over_tasks(bags, add, k * size).reshape(k, size) / np.maximum(sizes, 1)[:, None]
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, ids, weights = vocabulary.entries(batch, first, size)
+            near = batch.column("near").flatten().to_numpy(zero_copy_only=False).reshape(-1, k).copy()
+            for topic in range(k):
+                near[:, topic] += np.bincount(rows, means[topic, ids] * weights, len(batch))
+            near = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * k, pa.int32()), pa.array(near.ravel()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], near], ["bag", "n", "topic", "own", "ids", "weights", "near"])
+
+    return bags.mapInArrow(multiply, bags.schema), (means ** 2).sum(axis=1)
+
+
+def nearest_topics(bags: DataFrame, k: int, keywords: int, slice_size: int) -> DataFrame:
     """``bags`` with ``next_topic``, whose mean is nearest, and ``moves``, whether that differs from ``topic``.
 
     The squared distance of a comment, a vector of length 1, from a mean is 1 plus
-    the mean's square minus twice their product. The product is above 0 only where
-    both have a keyword in common.
+    the mean's square minus twice their product. Keywords that only one text holds,
+    with ``own`` as the sum of their squares, count for the mean of its topic alone.
     """
-    words = bags.select("bag", "n", "topic", F.explode("words").alias("w")).select("bag", "n", "topic", "w.*")
-    sizes = F.broadcast(bags.groupBy("topic").agg(F.sum("n").alias("size")))  # a row for each topic
-    sums = words.groupBy("token", "topic").agg(F.sum(F.col("n") * F.col("weight")).alias("total"))
-    means = persist(bags.sparkSession, sums.join(sizes, "topic").select(
-        "token", F.col("topic").alias("other"), (F.col("total") / F.col("size")).alias("mean")), "topic-means")
-    squares = means.groupBy("other").agg((1 + F.sum(F.col("mean") * F.col("mean"))).alias("far"))
-    apart = squares.agg(F.min(F.struct("far", "other")).alias("a")).select("a.*").first() or (2.0, 0)
-    near = (words.join(means, "token").groupBy("bag", "topic", "other").agg(F.sum(F.col("weight") * F.col("mean")).alias("product"))
-            .join(F.broadcast(squares), "other").withColumn("far", F.col("far") - 2 * F.col("product"))
-            .groupBy("bag").agg(F.min(F.struct("far", "other")).alias("best"), F.min(F.when(F.col("topic") == F.col("other"), F.col("far"))).alias("own")))
-    best = F.least("best", F.struct(F.lit(apart[0]).alias("far"), F.lit(apart[1]).alias("other")))
-    moves = best["far"] < F.col("own") - MARGIN
-    return bags.join(near, "bag").select(
-        *bags.columns, F.when(moves, best["other"]).otherwise(F.col("topic")).alias("next_topic"), moves.alias("moves"))
-
-
-def group_topics(comments: DataFrame, k: int = 12, misplaced: float = 0.001) -> DataFrame:
+    sizes, squares = np.zeros(k), np.zeros(k)
+    for topic, n, own in bags.groupBy("topic").agg(F.sum("n"), F.sum(F.col("own") * F.col("n") * F.col("n"))).collect():  # a row for each topic
+        sizes[topic - 1], squares[topic - 1] = n, own / n ** 2
+    columns = bags.columns
+    bags = bags.withColumn("near", F.array_repeat(F.lit(0.0), k))
+    for first in range(0, keywords, slice_size):
+        if first:
+            bags = persist(bags.sparkSession, bags, "topic-products")
+        bags, more = add_products(bags, k, sizes, first, min(slice_size, keywords - first))
+        squares += more
+    far = lambda t: (F.lit(float(1 + squares[t - 1])) - 2 * (F.element_at("near", F.lit(t)) + F.when(
+        F.col("topic") == t, F.col("n") * F.col("own") / float(sizes[t - 1])).otherwise(0.0)))
+    live = [t for t in range(1, k + 1) if sizes[t - 1]]
+    bags = bags.withColumn("far", F.array(*[F.struct(far(t).alias("far"), F.lit(t).alias("other")) for t in live]).cast("array<struct<far:double,other:int>>"))
+    best, own = F.array_min("far"), F.element_at(F.filter("far", lambda x: x["other"] == F.col("topic")), 1)["far"]
+    return (bags.select(*columns, best.alias("best"), (best["far"] < own - MARGIN).alias("moves"))
+            .select(*columns, F.when(F.col("moves"), F.col("best.other")).otherwise(F.col("topic")).alias("next_topic"), "moves"))
+
+
+def group_topics(comments: DataFrame, k: int = 12, misplaced: float = 0.001, slice_size: int = vocabulary.SLICE // 2) -> DataFrame:
     """``topic``, from 1 to ``k``, of every comment (``thread_id``, ``num``, ``sentiment``, ``bag``, ``words``) with a keyword.
 
     At most the share ``misplaced`` of comments is nearer to another topic's mean.
     Every pass brings comments nearer to their topics, so the passes come to an end.
+    A task holds the means of ``slice_size`` keywords at once.
     """
     spark = comments.sparkSession
+    ship_package(spark)
     members = persist(spark, keyword_bags(comments), "keyword-bags")
-    bags = members.groupBy("bag").agg(F.count(F.lit(1)).alias("n"), F.first("words").alias("words"))
-    placed = persist(spark, first_topics(persist(spark, bags, "bags"), k), "placed-bags")
+    bags = persist(spark, members.groupBy("bag").agg(F.count(F.lit(1)).alias("n"), F.first("words").alias("words")), "bags")
+    texts, known = vocabulary.number_keywords(first_topics(bags, k))
+    keywords = known.count()
+    squares = F.aggregate("own", F.lit(0.0), lambda total, w: total + w["weight"] * w["weight"])
+    placed = texts.select("bag", "n", "topic", squares.alias("own"), "ids", "weights")
     while True:
-        new = persist(spark, nearest_topics(placed), "placed-bags")
+        new = persist(spark, nearest_topics(placed, k, keywords, slice_size), "placed-bags")
         total, moving = new.agg(F.sum("n"), F.sum(F.when(F.col("moves"), F.col("n")).otherwise(0))).first()
         if not total or moving <= misplaced * total:
             return members.join(placed.select("bag", "topic"), "bag")

@@ -58,9 +58,10 @@ def test_stretches_of_one_sentiment(spark):
     assert {tuple(r) for r in got} == {("t", at(50), at(63), "Positive", 6), ("t", at(71), at(71), "Negative", 5)}
 
 
-def test_topics_are_near_their_comments(spark):
+@pytest.mark.parametrize("slice_size", [1 << 19, 100])
+def test_topics_are_near_their_comments(spark, slice_size):
     comments = spark.read.parquet(os.path.join(data_dir("sf0.001"), "scored_comments.parquet"))
-    members = topics.group_topics(comments)
+    members = topics.group_topics(comments, slice_size=slice_size)
     topic = {(r["thread_id"], r["num"]): r["topic"] for r in members.collect()}
     texts = {(r["thread_id"], r["num"]): Counter(keywords(r["content"])) for r in comments.collect()}
     texts = {k: v for k, v in texts.items() if v}
@@ -125,6 +126,7 @@ def written_tables(spark):
 
 
 @pytest.mark.parametrize("job, table, loose, strict", [
+    (topics.group_topics, "scored_comments", {"misplaced": 0.9}, {"misplaced": 0.0}),
     (training.train_keyword_weights, "scored_archive", {"tolerance": 0.5}, {"tolerance": 1e-5})])
 def test_more_passes_write_no_more_keywords(spark, job, table, loose, strict):
     rows = spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{table}.parquet"))
