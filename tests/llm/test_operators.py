@@ -158,6 +158,17 @@ def test_nearest_among_vectors_of_other_lengths(spark, tmp_path):
     assert {r["vec_id"] for r in got if r["query_id"] == 100} == {7, 250}
 
 
+def test_encoding_leaves_no_words_in_workers(spark):
+    source = bpe.read_tokenizer()
+    assert bpe.encode_texts(docs(spark, [words(seed, 50) for seed in range(40)]), source).where("n_tokens > 0").count() == 40
+
+    def remembered(frames):
+        for frame in frames:
+            yield frame.assign(id=len(bpe._codec(source).known_words))
+
+    assert spark.range(8).mapInPandas(remembered, "id long").agg({"id": "max"}).first()[0] == 0
+
+
 def test_tokens_equal_the_library(spark):
     from tokenizers import Tokenizer
 
