@@ -52,6 +52,13 @@ def test_repeated_passages_and_removal(spark):
     assert kept[1] == f"{words(1, 30)} {words(51, 20)}"
 
 
+def test_texts_are_cut_once(spark):
+    frame = docs(spark, [words(5, 70)] * 2).selectExpr("*", "length(text) AS n_chars")
+    left = repeated_passages.remove_repeats(frame, repeated_passages.repeated_passages(frame))
+    assert left._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r["doc_id"] for r in left.collect()] == [0]
+
+
 def test_every_later_copy_of_a_short_passage(spark):
     passage = words(5, 50)  # as long as a passage must be, with other words around it in every document
     texts = [f"{words(2 * i + 100, 30)} {passage} {words(2 * i + 101, 30)}" for i in range(40)]
