@@ -5,8 +5,10 @@ import random
 
 import numpy as np
 import pytest
-from murmur.llm import (bpe, decontamination, jobs, license_scan, near_duplicates, page_text, permutation_index, quality,
-                        repeated_passages, toxicity, warc)
+from pyspark.sql import functions as F
+
+from murmur.llm import (bpe, decontamination, jobs, key_filter, license_scan, near_duplicates, page_text, permutation_index,
+                        quality, repeated_passages, toxicity, warc)
 
 DOCS = "doc_id long, text string, score string, label string, row string"
 
@@ -59,6 +61,35 @@ def test_texts_are_cut_once(spark):
     assert [r["doc_id"] for r in left.collect()] == [0]
 
 
+def test_only_documents_with_copies_are_moved(spark):
+    passage = words(5, 60)
+    texts = [words(i + 100, 90) for i in range(40)] + [words(100, 90), f"{passage} {words(1, 90)}", f"{words(2, 90)} {passage}"]
+    frame = docs(spark, texts)
+    places = lambda f: {r["doc_id"]: r["place"] for r in f.select("doc_id", F.spark_partition_id().alias("place")).collect()}
+    before, limit = places(frame), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    assert len(set(before.values())) > 1
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if there were too many copies to send to every task
+    try:
+        for found, left, moved in (
+                (near_duplicates.near_duplicates(frame), near_duplicates.remove_duplicates, {40}),
+                (repeated_passages.repeated_passages(frame), repeated_passages.remove_repeats, {40, 42})):
+            after = places(left(frame, found))
+            assert {i: after.get(i) for i in before.keys() - moved} == {i: before[i] for i in before.keys() - moved}
+            assert before.keys() - after.keys() == {40}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_rows_split_by_keys(spark):
+    ids, known = [*range(-300, 300), 6, 7, None], set(range(-51, 2000, 3))
+    rows, keys = spark.createDataFrame([(i,) for i in ids], "id int"), spark.range(-51, 2000, 3)
+    maybe, others = ([r["id"] for r in part.collect()] for part in key_filter.split_by_keys(rows, "id", keys))
+    assert sorted(maybe + others, key=str) == sorted(ids, key=str)
+    assert not known & set(others) and len(maybe) < 130
+    left = [r["id"] for r in key_filter.drop_keys(rows, "id", keys).collect()]
+    assert sorted(left, key=str) == sorted((i for i in ids if i not in known), key=str)
+
+
 def test_every_later_copy_of_a_short_passage(spark):
     passage = words(5, 50)  # as long as a passage must be, with other words around it in every document
     texts = [f"{words(2 * i + 100, 30)} {passage} {words(2 * i + 101, 30)}" for i in range(40)]
