@@ -262,6 +262,25 @@ def test_toxicity_grammar(spark):
     assert [r["score"] >= 0.5 for r in rows] == [True, True, False, False, False]
 
 
+def test_toxicity_cuts_only_texts_with_a_match(monkeypatch):
+    g, r = toxicity.ToxicityGrammar({"zonk": 0.7}, {"grumb": 1.0, "the": 0.3, "bli": 0.2}), random.Random(5)
+    # Made-up texts: matches, beginnings of target words, apostrophes, capitals, digits and separators without spaces.
+    parts = ["you", "idiot", "Kill", "not", "said", "zonk", "zonks", "grumbling", "these", "them", "bl", "blip", "don't", "don't.you",
+             "x1idiot", "idiot's", "a_b", "é", ".", "!\n", ";", "'", "", "plain", "words"]
+    texts = [None, "", " \t", *(" ".join(r.choices(parts, k=r.randrange(1, 40))) for _ in range(500))]
+
+    def by_clause(text):
+        clauses = [toxicity._WORDS.findall(c) for c in toxicity._CLAUSES.split((text or "").lower())]
+        total = 0.0
+        for c in clauses:
+            total += g.clause_score(c)
+        return total / (1 + sum(map(len, clauses)) / 500)
+
+    assert [g.text_evidence(t) for t in texts] == [by_clause(t) for t in texts]
+    monkeypatch.setattr(toxicity, "_CLAUSES", None)
+    assert [g.text_evidence(t) for t in (None, "", "Plain words. And you, not blaming us!")] == [0.0, 0.0, 0.0]
+
+
 def test_empty_tables(spark):
     none = docs(spark, []).limit(0)
     assert near_duplicates.near_duplicates(none).count() == repeated_passages.repeated_passages(none).count() == 0
