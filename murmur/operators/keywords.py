thread_top_keywords: move a keyword's thread once, not twice

Symptom: Ranking the keywords of each thread moves far more data than it reads.
Evidence: Each keyword carries its first occurrence to break ties, and that held the thread's id again, through three shuffles, though it is equal within a thread.
Fix: The first occurrence leaves out the columns that keywords are grouped by. Ranks and counts are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 298 -> 225 s, shuffle 0.52 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 684 -> 652 s, shuffle 3.27 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 223 -> 220 s, shuffle 0.52 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -34,11 +34,11 @@ def token_counts(comments: DataFrame, text_col: str = "content") -> DataFrame:
 
 
 def token_stats(comments: DataFrame, text_col: str = "content", by: Sequence[str] = ()) -> DataFrame:
-    """Per (by, token): n and the first occurrence (thread_id, num, pos)."""
+    """Per (by, token): n and the first occurrence (thread_id, num, pos), without the columns in ``by``."""
     occ = token_occurrences(comments, text_col, keep=[c for c in by if c not in ("thread_id", "num")])
     return occ.groupBy(*by, "token").agg(
         F.count(F.lit(1)).alias("n"),
-        F.min(F.struct("thread_id", "num", "pos")).alias("first"))
+        F.min(F.struct(*[c for c in ("thread_id", "num", "pos") if c not in by])).alias("first"))
 
 
 def top_keywords(comments: DataFrame, k: int = TOP_KEYWORDS, text_col: str = "content",
@@ -46,8 +46,8 @@ def top_keywords(comments: DataFrame, k: int = TOP_KEYWORDS, text_col: str = "co
     """The ``k`` most frequent tokens (per group), ranked 1..k.
 
     Ties go to the token that occurs first. The whole-table ranking is a
-    distributed top-k; per-group rankings are salted by token, so a large
-    group is ranked in parallel parts.
+    distributed top-k; per-group rankings are salted, so a large group is
+    ranked in parallel parts.
     """
     by = list(by)
     stats = token_stats(comments, text_col, by)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from helpers import rows_of
 from murmur.functions.scores import neutralize, score_as_float
 from murmur.functions.text import normalize_text, tokenize
+from murmur.operators.keywords import token_stats
 from murmur.operators.sequence import ordered_runs, top_k_per_group
 from murmur.operators.summary import timeline
 from murmur.schemas import RAW_COMMENTS, SCORED_ARCHIVE
@@ -88,6 +89,16 @@ def test_salted_top_k_is_exact(spark):
     assert rows_of(got) == rows_of(plain)
 
 
+def test_first_occurrences_leave_out_their_group(spark):
+    rows = [("a", 2, "xx yy"), ("a", 1, "yy"), ("a", 1, "yy"), ("b", 1, "yy xx"), ("b", None, ""), (None, 1, None)]
+    comments = spark.createDataFrame(rows, "thread_id string, num long, content string")
+    stats = token_stats(comments, by=["thread_id"])
+    assert stats.schema["first"].dataType.names == ["num", "pos"]
+    assert rows_of(stats) == rows_of(spark.createDataFrame(
+        [("a", "xx", 1, (2, 0)), ("a", "yy", 3, (1, 0)), ("b", "yy", 1, (1, 0)), ("b", "xx", 1, (1, 1))],
+        "thread_id string, token string, n long, first struct<num long, pos int>"))
+
+
 # Made-up comment rows for the round trip, with text that CSV tends to damage.
 ODD_TEXTS = ["plain", " padded\t", "line\nbreak", "cr\ronly", "crlf\r\nend", 'say "hi"', "a,b", "",
              "　wide　", "😋", "NA", "null", None, "   "]
