thread_top_keywords: move only each task's top keywords of a thread

Symptom: Most keywords of all threads are shuffled twice before they are ranked.
Evidence: Threads are ranked in parts, dealt by a hash of the keyword. A task holds every part of a thread, and so it moved up to 12 keywords for each of 32 parts: 443,785 of 460,994 rows.
Fix: The keywords that one task holds of a thread now form one part, so the task moves 12 of them. Large threads are still ranked in parts, and the result is the same. Rankings longer than Spark cuts within tasks keep the hash.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 298 -> 225 s, shuffle 0.52 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 684 -> 652 s, shuffle 3.27 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 223 -> 220 s, shuffle 0.52 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -46,15 +46,21 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
                     salt_buckets: int = 32) -> DataFrame:
     """Keep the first ``k`` rows of each group under a total ``order``.
 
-    With ``salt_col``, each group is first cut into ``salt_buckets`` parts by
-    a hash of that column and the top ``k`` of every part is kept; the final
+    With ``salt_col``, each group is first cut into ``salt_buckets`` parts and
+    the top ``k`` of every part is kept; the final
     ranking then sees at most ``salt_buckets * k`` rows per group, so a large
     group never lands whole in one task. The result is exact because the
     overall top ``k`` lies in the union of the parts' top ``k``.
+
+    Up to a limit of its own, Spark keeps the top ``k`` of every part within each task
+    before it moves rows. A task's rows then form one part of each group, so that it
+    moves ``k`` rows of a group and not of each part. For a larger ``k`` all rows move,
+    and a hash of ``salt_col`` deals them evenly.
     """
     groups = list(groups)
     if salt_col is not None:
-        salt = F.pmod(F.xxhash64(salt_col), F.lit(salt_buckets))
+        cut_in_tasks = k <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+        salt = F.pmod(F.spark_partition_id() if cut_in_tasks else F.xxhash64(salt_col), F.lit(salt_buckets))
         df = df.withColumn("_salt", salt)
         w_part = Window.partitionBy(*groups, "_salt").orderBy(*order)
         df = df.withColumn("_r", F.row_number().over(w_part)).where(F.col("_r") <= k).drop("_r", "_salt")

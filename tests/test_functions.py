@@ -99,6 +99,33 @@ def test_first_occurrences_leave_out_their_group(spark):
         "thread_id string, token string, n long, first struct<num long, pos int>"))
 
 
+@pytest.mark.parametrize("limit", ["1000", "4"])
+def test_salted_top_k_moves_few_rows(spark, limit):
+    # One group holds most rows; there are null groups and tokens, equal rows and an order with ties in n.
+    rows = [("hot", f"t{i}", i % 7) for i in range(900)] + [(None, None, 1), (None, "a", None), ("h", "x", 1), ("h", "x", 1)]
+    df = spark.createDataFrame(rows, "g string, token string, n long").repartition(3)
+    order = [F.col("n").desc(), F.col("token").asc()]
+    expected = rows_of(df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).where("rank <= 5"))
+    old = {c: spark.conf.get(c) for c in ("spark.sql.optimizer.windowGroupLimitThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", limit)
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        got = top_k_per_group(df, ["g"], order, 5, salt_col="token")
+        assert rows_of(got) == expected
+        moved = exchanged_rows(got._jdf.queryExecution().executedPlan())
+    finally:
+        for c, value in old.items():
+            spark.conf.set(c, value)
+    # Rows moved to spread the input come last; before them each of its 3 tasks moves 5 rows of the group.
+    assert len(moved) == 3 and (moved[1] <= 3 * 5 + 4) == (limit == "1000")
+
+
+def exchanged_rows(plan) -> list[int]:
+    """Rows written by each shuffle of a plan that has run, the last shuffle first."""
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if plan.nodeName() == "Exchange" else []
+    return own + [n for i in range(plan.children().size()) for n in exchanged_rows(plan.children().apply(i))]
+
+
 # Made-up comment rows for the round trip, with text that CSV tends to damage.
 ODD_TEXTS = ["plain", " padded\t", "line\nbreak", "cr\ronly", "crlf\r\nend", 'say "hi"', "a,b", "",
              "　wide　", "😋", "NA", "null", None, "   "]
